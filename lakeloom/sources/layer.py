@@ -66,6 +66,7 @@ class Layer:
         self.root = self.fs.qualify(root)
         # "" means the spec's partition column; None writes the layer unpartitioned.
         self.partition_by = spec.partition_by if partition_by == "" else partition_by
+        self._entries: dict[int, dict] = {}
 
     # ----------------------------------------------------------------- log
     def _log_path(self, version: int) -> str:
@@ -76,11 +77,15 @@ class Layer:
         return sorted(int(n[:-5]) for n in names if n.endswith(".json") and not n.startswith("."))
 
     def entries(self, version: int | None = None) -> list[tuple[int, dict]]:
+        """Published log entries up to ``version``. Entries never change once written, so each
+        is read from storage only once per ``Layer`` object; only the listing is repeated."""
         out = []
         for v in self.versions():
             if version is not None and v > version:
                 break
-            out.append((v, json.loads(self.fs.read_text(self._log_path(v)))))
+            if v not in self._entries:
+                self._entries[v] = json.loads(self.fs.read_text(self._log_path(v)))
+            out.append((v, self._entries[v]))
         return out
 
     def exists(self) -> bool:
