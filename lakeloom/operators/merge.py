@@ -9,7 +9,8 @@ source rows is an error, detected by :func:`find_conflicts` before anything is w
 The result is built from two joins instead of a full outer join: a left outer join of the target
 with the source (a hot key on the target side streams through it, and adaptive execution can
 split it), and an anti join of the source against the target's distinct keys (which are
-combined map-side). The source feeds both joins through one shuffle.
+combined map-side, and where adaptive execution can split a hot source key). A sort-merge full
+outer join would instead buffer every row of a key from both sides in memory.
 """
 
 from __future__ import annotations
@@ -76,8 +77,13 @@ def upsert(
     update = maps.update if maps.update is not None else {c: c for c in columns if c not in keys}
     insert = maps.insert if maps.insert is not None else {c: c for c in columns}
 
+    # The source is shuffled by key for each join. Both shuffles are left to the planner (no
+    # explicit repartition), which keeps adaptive skew splitting available: a new key with
+    # very many tied rows is split on the anti join's streamed side.
+    src = source.select(*[F.col(c).alias(_S + c) for c in source.columns], F.lit(True).alias(_HIT))
+    src_keys = [_S + k for k in keys]
+
     if when_matched:
-        src = source.select(*[F.col(c).alias(_S + c) for c in source.columns], F.lit(True).alias(_HIT))
         cond = reduce(lambda a, b: a & b, [target[k] == src[_S + k] for k in keys])
         joined = target.join(src, on=cond, how="left")
         matched = F.col(_HIT).isNotNull()
@@ -93,11 +99,11 @@ def upsert(
         result = target.select(*columns)
 
     if when_not_matched:
-        target_keys = target.select(*keys).where(all_not_null(*keys)).distinct()
-        fresh = source.join(target_keys, on=list(keys), how="left_anti")
+        target_keys = target.select(*[F.col(k).alias(_S + k) for k in keys]).where(all_not_null(*src_keys)).distinct()
+        fresh = src.join(target_keys, on=src_keys, how="left_anti")
         inserted = fresh.select(
             *[
-                (F.col(insert[c]) if c in insert else F.lit(None)).cast(types[c]).alias(c)
+                (F.col(_S + insert[c]) if c in insert else F.lit(None)).cast(types[c]).alias(c)
                 for c in columns
             ]
         )

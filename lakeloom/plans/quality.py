@@ -34,16 +34,15 @@ def quarantine_schema(spec: TableSpec) -> TableSpec:
 
 
 def source_quarantine(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Validate the source's own schema, write quarantined rows, return them read back.
-
-    The remaining rows form the load input; :func:`quarantine_split` hands them on.
-    """
+    """Validate the source's own schema, write the quarantined rows with their reason and the
+    accepted rows as the load input, and return the quarantined rows read back."""
     run = JobRun(spark, folder, f"{spec.name}-quarantine")
     raw = run.snapshots.raw(f"{spec.name}_source")
-    _, quarantined = quarantine_split(raw, spec)
+    accepted, quarantined = quarantine_split(raw, spec)
     store = run.lake.layer(quarantine_schema(spec), "quarantine")
     store.partition_by = None
     store.replace(quarantined, {"job": "quarantine", "table": spec.name})
+    run.lake.layer(spec, "load_input").replace(accepted, {"job": "quarantine", "table": spec.name})
     return store.read()
 
 
