@@ -171,7 +171,13 @@ class Layer:
         w = writer.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         if self.partition_by:
             w = w.partitionBy(self.partition_by)
-        w.parquet(path)
+        try:
+            w.parquet(path)
+        except Exception:
+            # The folder was created by this call and is listed nowhere; do not leave it behind.
+            if self.fs.exists(path):
+                self.fs.delete_own(path)
+            raise
         return Segment(path)
 
     def stage(
