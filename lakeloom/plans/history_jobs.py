@@ -76,10 +76,22 @@ def address_history_read(spark: SparkSession, folder: str) -> DataFrame:
     return history.read()
 
 
-def address_history_compact(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite address history without exact repeated rows; every version and tie stays."""
-    run = JobRun(spark, folder, "address-history-compact")
-    history = run.adopt(ADDRESS, "history")
+def history_compact(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Rewrite history without exact repeated rows; every version and tie stays."""
+    run = JobRun(spark, folder, f"{spec.name}-history-compact")
+    history = run.adopt(spec, "history")
     base = history.latest_version()
-    history.stage(history.read(base).distinct(), "replace", {"job": "compact", "table": "address"}, base).publish()
+    history.stage(history.read(base).distinct(), "replace", {"job": "compact", "table": spec.name}, base).publish()
     return history.read()
+
+
+def address_history_compact(spark: SparkSession, folder: str) -> DataFrame:
+    return history_compact(spark, folder, ADDRESS)
+
+
+def customer_history_compact(spark: SparkSession, folder: str) -> DataFrame:
+    return history_compact(spark, folder, CUSTOMER)
+
+
+def customeraddress_history_compact(spark: SparkSession, folder: str) -> DataFrame:
+    return history_compact(spark, folder, CUSTOMERADDRESS)

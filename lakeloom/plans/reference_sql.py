@@ -334,19 +334,31 @@ SELECT s.*, m.mv AS history_max_version
 FROM customer_source s JOIN (SELECT customerid, max(modifieddate) AS mv FROM customer_history
                              WHERE customerid IS NOT NULL GROUP BY customerid) m ON m.customerid = s.customerid
 WHERE s.modifieddate IS NOT NULL AND s.modifieddate < m.mv"""
-ADDRESS_CURRENT_DRIFT = f"""
-WITH l AS ({ADDRESS_LATEST_ROWS}),
+
+
+def current_drift(spec: TableSpec) -> str:
+    k = list(spec.keys)
+    return f"""
+WITH l AS ({latest_rows(spec, table(spec, 'history'))}),
      lc AS (SELECT *, count(*) AS n FROM l GROUP BY ALL),
-     cc AS (SELECT *, count(*) AS n FROM address_current WHERE addressid IS NOT NULL GROUP BY ALL),
-     keys AS (SELECT addressid FROM l UNION SELECT addressid FROM cc),
-     bad AS (SELECT coalesce(lc.addressid, cc.addressid) AS addressid FROM lc FULL OUTER JOIN cc
-             ON {_same('lc', 'cc', ADDRESS.columns)} WHERE lc.n IS DISTINCT FROM cc.n)
-SELECT DISTINCT b.addressid,
-       CASE WHEN b.addressid NOT IN (SELECT addressid FROM l) THEN 'only_current'
-            WHEN b.addressid NOT IN (SELECT addressid FROM cc) THEN 'only_history'
+     cc AS (SELECT *, count(*) AS n FROM {spec.name}_current WHERE {' AND '.join(f'{c} IS NOT NULL' for c in k)} GROUP BY ALL),
+     bad AS (SELECT DISTINCT {', '.join(f'coalesce(lc.{c}, cc.{c}) AS {c}' for c in k)} FROM lc FULL OUTER JOIN cc
+             ON {_same('lc', 'cc', spec.columns)} WHERE lc.n IS DISTINCT FROM cc.n)
+SELECT {_cols('b', k)},
+       CASE WHEN NOT EXISTS (SELECT 1 FROM l WHERE {_eq('l', 'b', k)}) THEN 'only_current'
+            WHEN NOT EXISTS (SELECT 1 FROM cc WHERE {_eq('cc', 'b', k)}) THEN 'only_history'
             ELSE 'different' END AS status
 FROM bad b"""
+
+
+ADDRESS_CURRENT_DRIFT = current_drift(ADDRESS)
+CUSTOMER_CURRENT_DRIFT = current_drift(CUSTOMER)
+CUSTOMERADDRESS_CURRENT_DRIFT = current_drift(CUSTOMERADDRESS)
 ADDRESS_HISTORY_DISTINCT_ROWS = "SELECT DISTINCT * FROM address_history"
+CUSTOMER_HISTORY_DISTINCT_ROWS = "SELECT DISTINCT * FROM customer_history"
+CUSTOMERADDRESS_HISTORY_DISTINCT_ROWS = "SELECT DISTINCT * FROM customeraddress_history"
+ADDRESS_AS_OF_2025 = as_of_rows(ADDRESS)
+CUSTOMERADDRESS_HISTORY_INTERVALS = intervals(CUSTOMERADDRESS)
 CUSTOMER_ADDRESS_DIMENSION = """
 SELECT l.customerid, l.addressid, l.addresstypeid, t.name AS address_type, c.accountnumber, c.customertype,
        c.territoryid, st.name AS territory_name, a.addressline1, a.addressline2, a.city, a.stateprovinceid,
@@ -452,4 +464,10 @@ ALL: dict[str, str] = {
     "customer_source_extract": CUSTOMER_SOURCE_ROWS,
     "address_history_read": ADDRESS_HISTORY_ROWS,
     "customer_current_read": CUSTOMER_CURRENT_ROWS,
+    "address_as_of": ADDRESS_AS_OF_2025,
+    "customeraddress_history_intervals": CUSTOMERADDRESS_HISTORY_INTERVALS,
+    "customer_current_drift": CUSTOMER_CURRENT_DRIFT,
+    "customeraddress_current_drift": CUSTOMERADDRESS_CURRENT_DRIFT,
+    "customer_history_compact": CUSTOMER_HISTORY_DISTINCT_ROWS,
+    "customeraddress_history_compact": CUSTOMERADDRESS_HISTORY_DISTINCT_ROWS,
 }

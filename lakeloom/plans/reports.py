@@ -80,6 +80,10 @@ def customeraddress_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return as_of_view(spark, folder, CUSTOMERADDRESS)
 
 
+def address_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return as_of_view(spark, folder, ADDRESS)
+
+
 # ---------------------------------------------------------------------- source against history
 def source_diff(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Per key: new, deleted, unknown, newer, older, unchanged or same_version_edit."""
@@ -173,6 +177,10 @@ def address_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return history_intervals(spark, folder, ADDRESS)
 
 
+def customeraddress_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return history_intervals(spark, folder, CUSTOMERADDRESS)
+
+
 def partition_moves(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Changes of the partition column between consecutive versions of a key."""
     hist = _snap(spark, folder).table(spec, "history")
@@ -386,6 +394,14 @@ def address_current_drift(spark: SparkSession, folder: str) -> DataFrame:
     return current_drift(spark, folder, ADDRESS)
 
 
+def customer_current_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return current_drift(spark, folder, CUSTOMER)
+
+
+def customeraddress_current_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return current_drift(spark, folder, CUSTOMERADDRESS)
+
+
 def current_duplicate_keys(spark: SparkSession, folder: str, spec: TableSpec = ADDRESS) -> DataFrame:
     """Keys held by more than one current row."""
     cur = _snap(spark, folder).table(spec, "current")
