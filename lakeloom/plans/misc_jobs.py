@@ -10,15 +10,19 @@ from lakeloom.sources.extract import extract_file_table_in_ranges
 from lakeloom.spec import CUSTOMER
 
 
-def customer_source_extract(spark: SparkSession, folder: str, ranges: int | None = None) -> DataFrame:
+# Parallel reads of an operational table: each range is one connection (or one filtered scan),
+# so the count follows what the source can serve, not the size of the cluster.
+EXTRACT_RANGES = 8
+
+
+def customer_source_extract(spark: SparkSession, folder: str, ranges: int = EXTRACT_RANGES) -> DataFrame:
     """Extract the customer source in parallel key ranges with the declared schema.
 
     Here the operational table is the source snapshot stored as files; against a database the
     same split is made by :func:`lakeloom.sources.extract.read_jdbc_in_ranges`.
     """
     run = JobRun(spark, folder, "customer-source-extract")
-    n = ranges or spark.sparkContext.defaultParallelism
-    return extract_file_table_in_ranges(spark, run.snapshots.path("customer_source"), CUSTOMER, n)
+    return extract_file_table_in_ranges(spark, run.snapshots.path("customer_source"), CUSTOMER, ranges)
 
 
 def lake_entry_dispatch(spark: SparkSession, folder: str) -> DataFrame:
