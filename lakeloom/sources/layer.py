@@ -165,10 +165,10 @@ class Layer:
             # Group each partition value's rows into few tasks so that every output folder gets
             # a few large files; adaptive execution still splits a value that is too big.
             writer = rows.hint("rebalance", self.partition_by)
-        # Tasks move their files straight into the segment on commit (output committer v2),
-        # saving the job-level rename pass. That is safe here: a segment is only visible once
-        # its log entry is written, so a job that dies halfway leaves nothing readers see.
-        w = writer.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        # Spark's default commit protocol is kept: a task's files reach the segment in one
+        # rename of its attempt folder, so a task that dies while committing is retried without
+        # leaving half of its files behind (which would double rows).
+        w = writer.write.mode("errorifexists")
         if self.partition_by:
             w = w.partitionBy(self.partition_by)
         try:
