@@ -144,3 +144,19 @@ def test_update_only_and_insert_only(spark):
     t, s = frame(spark, [(1, 1, "a")]), frame(spark, [(1, 2, "b"), (2, 2, "c")])
     assert as_set(upsert(t, s, ["k"], when_not_matched=False)) == [(1, 2, "b", 0)]
     assert as_set(upsert(t, s, ["k"], when_matched=False)) == [(1, 1, "a", 0), (2, 2, "c", 0)]
+
+
+def test_quarantine_checks_schema_and_sets_rows_aside(spark):
+    from lakeloom.errors import SchemaMismatchError
+    from lakeloom.plans.quality import quarantine_split
+
+    rows = frame(spark, [(1, 1, "a"), (None, 1, "b"), (2, None, "c"), (None, None, "d")])
+    accepted, quarantined = quarantine_split(rows, KV)
+    assert as_set(accepted) == [(1, 1, "a", 0)]
+    assert sorted((r.p, r.reason) for r in quarantined.collect()) == [
+        ("b", "null_key"), ("c", "null_version"), ("d", "null_key")
+    ]
+    with pytest.raises(SchemaMismatchError):
+        quarantine_split(rows.withColumn("v", rows["v"].cast("string")), KV)
+    with pytest.raises(SchemaMismatchError):
+        quarantine_split(rows.drop("p"), KV)

@@ -65,3 +65,24 @@ def test_hourly_counts(spark):
     start_hourly_counts(stream, "ts", "t", counts, os.path.join(work, "checkpoint")).awaitTermination()
     got = sorted((r.window_start.hour, r.new_versions) for r in counts.read().collect())
     assert got == [(10, 2), (11, 1)]
+
+
+def test_hourly_counts_drop_rows_behind_the_watermark(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    inbox = os.path.join(work, "inbox")
+    first = spark.createDataFrame([(1, "2024-01-05 10:00:00"), (2, "2024-01-01 10:30:00")], "k long, ts string")
+    second = spark.createDataFrame([(4, "2024-01-05 10:20:00")], "k long, ts string")
+    late = spark.createDataFrame([(3, "2024-01-01 10:40:00")], "k long, ts string")
+    # Late rows are judged against the watermark of the batch before, so the late row comes two
+    # batches after the one that moved the watermark to 2024-01-04.
+    for i, rows in enumerate([first, second, late]):
+        rows.selectExpr("k", "to_timestamp(ts) AS ts").coalesce(1).write.parquet(os.path.join(inbox, f"b{i}"))
+    schema = "k long, ts timestamp"
+    counts = Layer(spark, os.path.join(work, "counts"), HOURLY_COUNTS, partition_by=None)
+    stream = (
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(inbox)
+    )
+    start_hourly_counts(stream, "ts", "t", counts, os.path.join(work, "checkpoint"), delay="1 day").awaitTermination()
+    got = sorted((r.window_start.day, r.window_start.hour, r.new_versions) for r in counts.read().collect())
+    # The third file's 2024-01-01 row arrives after the stream has seen 2024-01-05: too late.
+    assert got == [(1, 10, 1), (5, 10, 2)]
