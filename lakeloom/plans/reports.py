@@ -347,9 +347,8 @@ def refresh_plan(spark: SparkSession, folder: str, spec: TableSpec = CUSTOMER) -
         .when(F.col("__all_equal"), "unchanged")
         .otherwise("update")
     )
-    return plan.select(*keys, action.alias("action"), F.col("__any_moved")).select(
-        *keys, "action", ((F.col("action") == "update") & F.coalesce(F.col("__any_moved"), F.lit(False))).alias("moves_partition")
-    )
+    moves = (action == "update") & F.coalesce(F.col("__any_moved"), F.lit(False))
+    return plan.select(*keys, action.alias("action"), moves.alias("moves_partition"))
 
 
 def customer_refresh_plan(spark: SparkSession, folder: str) -> DataFrame:
