@@ -90,23 +90,25 @@ def as_of_rows(spec: TableSpec) -> str:
 
 
 def source_diff(spec: TableSpec) -> str:
-    (k,), v = spec.keys, spec.version
+    k, v = list(spec.keys), spec.version
+    ks = ", ".join(k)
     src, hist = f"{spec.name}_source", f"{spec.name}_history"
+    nn = " AND ".join(f"{c} IS NOT NULL" for c in k)
     return f"""
-WITH s AS (SELECT {k}, max({v}) AS smax FROM {src} WHERE {k} IS NOT NULL GROUP BY {k}),
-     h AS (SELECT {k}, max({v}) AS hmax FROM {hist} WHERE {k} IS NOT NULL GROUP BY {k}),
+WITH s AS (SELECT {ks}, max({v}) AS smax FROM {src} WHERE {nn} GROUP BY {ks}),
+     h AS (SELECT {ks}, max({v}) AS hmax FROM {hist} WHERE {nn} GROUP BY {ks}),
      sl AS ({latest_rows(spec, table(spec, 'source'))}),
-     ed AS (SELECT DISTINCT sl.{k} FROM sl WHERE NOT EXISTS
+     ed AS (SELECT DISTINCT {_cols('sl', k)} FROM sl WHERE NOT EXISTS
             (SELECT 1 FROM {hist} x WHERE {_same('x', 'sl', spec.columns)}))
-SELECT coalesce(s.{k}, h.{k}) AS {k},
-       CASE WHEN h.{k} IS NULL THEN 'new'
-            WHEN s.{k} IS NULL THEN 'deleted'
+SELECT {', '.join(f'coalesce(s.{c}, h.{c}) AS {c}' for c in k)},
+       CASE WHEN h.{k[0]} IS NULL THEN 'new'
+            WHEN s.{k[0]} IS NULL THEN 'deleted'
             WHEN smax IS NULL OR hmax IS NULL THEN 'unknown'
             WHEN smax > hmax THEN 'newer'
             WHEN smax < hmax THEN 'older'
-            WHEN s.{k} IN (SELECT {k} FROM ed) THEN 'same_version_edit'
+            WHEN EXISTS (SELECT 1 FROM ed WHERE {_eq('ed', 's', k)}) THEN 'same_version_edit'
             ELSE 'unchanged' END AS change
-FROM s FULL OUTER JOIN h ON s.{k} = h.{k}"""
+FROM s FULL OUTER JOIN h ON {_eq('s', 'h', k)}"""
 
 
 def intervals(spec: TableSpec) -> str:
@@ -209,6 +211,46 @@ def _lake_full_counts() -> str:
     )
 
 
+def refresh_plan(spec: TableSpec) -> str:
+    k = list(spec.keys)
+    ks = ", ".join(k)
+    p = spec.partition_by
+    return f"""
+WITH l AS ({latest_rows(spec, table(spec, 'history'))}),
+     sa AS (SELECT {ks}, count(*) AS s_rows FROM l GROUP BY {ks}),
+     c AS (SELECT * FROM {spec.name}_current WHERE {' AND '.join(f'{x} IS NOT NULL' for x in k)}),
+     ca AS (SELECT {ks}, count(*) AS c_rows FROM c GROUP BY {ks}),
+     k AS (SELECT {ks} FROM sa UNION SELECT {ks} FROM ca),
+     a AS (
+       SELECT {_cols('k', k)},
+              CASE WHEN ca.{k[0]} IS NULL THEN 'insert'
+                   WHEN sa.{k[0]} IS NULL THEN 'keep'
+                   WHEN sa.s_rows > 1 THEN 'conflict'
+                   WHEN NOT EXISTS (SELECT 1 FROM c JOIN l ON {_eq('c', 'l', k)}
+                                    WHERE {_eq('c', 'k', k)} AND NOT ({_same('c', 'l', spec.columns)}))
+                        THEN 'unchanged'
+                   ELSE 'update' END AS action
+       FROM k LEFT JOIN sa ON {_eq('sa', 'k', k)} LEFT JOIN ca ON {_eq('ca', 'k', k)})
+SELECT {ks}, action,
+       action = 'update' AND EXISTS (SELECT 1 FROM c JOIN l ON {_eq('c', 'l', k)}
+                                     WHERE {_eq('c', 'a', k)} AND c.{p} IS DISTINCT FROM l.{p})
+       AS moves_partition
+FROM a"""
+
+
+def refresh_moves(spec: TableSpec) -> str:
+    k = list(spec.keys)
+    ks = ", ".join(k)
+    p = spec.partition_by
+    return f"""
+WITH l AS ({latest_rows(spec, table(spec, 'history'))}),
+     one AS (SELECT {ks} FROM l GROUP BY {ks} HAVING count(*) = 1)
+SELECT c.{p} AS from_{p}, l.{p} AS to_{p}, count(*) AS row_count
+FROM {spec.name}_current c JOIN l ON {_eq('c', 'l', k)}
+WHERE EXISTS (SELECT 1 FROM one WHERE {_eq('one', 'c', k)}) AND c.{p} IS DISTINCT FROM l.{p}
+GROUP BY 1, 2"""
+
+
 # ----------------------------------------------------------------------- constants
 CUSTOMER_HISTORY_AFTER_FULL_LOAD = table(CUSTOMER, "source")
 ADDRESS_HISTORY_AFTER_FULL_LOAD = table(ADDRESS, "source")
@@ -247,6 +289,7 @@ ADDRESS_CURRENT_TEXT_UPSERT = merged(
 )
 CUSTOMER_SOURCE_DIFF = source_diff(CUSTOMER)
 ADDRESS_SOURCE_DIFF = source_diff(ADDRESS)
+CUSTOMERADDRESS_SOURCE_DIFF = source_diff(CUSTOMERADDRESS)
 CUSTOMER_HISTORY_INTERVALS = intervals(CUSTOMER)
 ADDRESS_HISTORY_INTERVALS = intervals(ADDRESS)
 CUSTOMER_TERRITORY_MOVES = moves(CUSTOMER)
@@ -283,36 +326,13 @@ LOAD_ROW_COUNTS = " UNION ALL ".join(
 )
 CUSTOMER_REFRESH_CONFLICTS = conflicts(CUSTOMER)
 CUSTOMERADDRESS_REFRESH_CONFLICTS = conflicts(CUSTOMERADDRESS)
+ADDRESS_REFRESH_CONFLICTS = conflicts(ADDRESS)
 CUSTOMER_DELETED_IN_SOURCE = deleted(CUSTOMER)
 CUSTOMERADDRESS_DELETED_IN_SOURCE = deleted(CUSTOMERADDRESS)
-CUSTOMER_REFRESH_PLAN = f"""
-WITH l AS ({CUSTOMER_LATEST_ROWS}),
-     sa AS (SELECT customerid, count(*) AS s_rows FROM l GROUP BY customerid),
-     c AS (SELECT * FROM customer_current WHERE customerid IS NOT NULL),
-     ca AS (SELECT customerid, count(*) AS c_rows FROM c GROUP BY customerid),
-     k AS (SELECT customerid FROM sa UNION SELECT customerid FROM ca),
-     a AS (
-       SELECT k.customerid,
-              CASE WHEN ca.customerid IS NULL THEN 'insert'
-                   WHEN sa.customerid IS NULL THEN 'keep'
-                   WHEN sa.s_rows > 1 THEN 'conflict'
-                   WHEN NOT EXISTS (SELECT 1 FROM c JOIN l ON c.customerid = l.customerid
-                                    WHERE c.customerid = k.customerid AND NOT ({_same('c', 'l', CUSTOMER.columns)}))
-                        THEN 'unchanged'
-                   ELSE 'update' END AS action
-       FROM k LEFT JOIN sa ON sa.customerid = k.customerid LEFT JOIN ca ON ca.customerid = k.customerid)
-SELECT customerid, action,
-       action = 'update' AND EXISTS (SELECT 1 FROM c JOIN l ON c.customerid = l.customerid
-                                     WHERE c.customerid = a.customerid AND c.territoryid IS DISTINCT FROM l.territoryid)
-       AS moves_partition
-FROM a"""
-ADDRESS_REFRESH_MOVES = f"""
-WITH l AS ({ADDRESS_LATEST_ROWS}),
-     one AS (SELECT addressid FROM l GROUP BY addressid HAVING count(*) = 1)
-SELECT c.stateprovinceid AS from_stateprovinceid, l.stateprovinceid AS to_stateprovinceid, count(*) AS row_count
-FROM address_current c JOIN l ON c.addressid = l.addressid
-WHERE c.addressid IN (SELECT addressid FROM one) AND c.stateprovinceid IS DISTINCT FROM l.stateprovinceid
-GROUP BY 1, 2"""
+CUSTOMER_REFRESH_PLAN = refresh_plan(CUSTOMER)
+CUSTOMERADDRESS_REFRESH_PLAN = refresh_plan(CUSTOMERADDRESS)
+ADDRESS_REFRESH_MOVES = refresh_moves(ADDRESS)
+CUSTOMER_REFRESH_MOVES = refresh_moves(CUSTOMER)
 CUSTOMER_SOURCE_QUARANTINE = quarantine(CUSTOMER)
 CUSTOMERADDRESS_SOURCE_QUARANTINE = quarantine(CUSTOMERADDRESS)
 ADDRESS_CURRENT_DUPLICATE_KEYS = """
@@ -470,4 +490,8 @@ ALL: dict[str, str] = {
     "customeraddress_current_drift": CUSTOMERADDRESS_CURRENT_DRIFT,
     "customer_history_compact": CUSTOMER_HISTORY_DISTINCT_ROWS,
     "customeraddress_history_compact": CUSTOMERADDRESS_HISTORY_DISTINCT_ROWS,
+    "customeraddress_source_diff": CUSTOMERADDRESS_SOURCE_DIFF,
+    "address_refresh_conflicts": ADDRESS_REFRESH_CONFLICTS,
+    "customer_refresh_moves": CUSTOMER_REFRESH_MOVES,
+    "customeraddress_refresh_plan": CUSTOMERADDRESS_REFRESH_PLAN,
 }

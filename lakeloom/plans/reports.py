@@ -117,6 +117,10 @@ def address_source_diff(spark: SparkSession, folder: str) -> DataFrame:
     return source_diff(spark, folder, ADDRESS)
 
 
+def customeraddress_source_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return source_diff(spark, folder, CUSTOMERADDRESS)
+
+
 def source_same_version_edits(spark: SparkSession, folder: str, spec: TableSpec = ADDRESS) -> DataFrame:
     """Source rows whose (key, version) history holds, but with other content: loads miss them."""
     s = _snap(spark, folder)
@@ -318,6 +322,10 @@ def customeraddress_refresh_conflicts(spark: SparkSession, folder: str) -> DataF
     return refresh_conflicts(spark, folder, CUSTOMERADDRESS)
 
 
+def address_refresh_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh_conflicts(spark, folder, ADDRESS)
+
+
 def _latest_summary(latest_rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Per key: number of latest rows and one of them (the only one when there is one)."""
     return latest_rows.groupBy(*spec.keys).agg(
@@ -355,6 +363,10 @@ def customer_refresh_plan(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_plan(spark, folder, CUSTOMER)
 
 
+def customeraddress_refresh_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh_plan(spark, folder, CUSTOMERADDRESS)
+
+
 def refresh_moves(spark: SparkSession, folder: str, spec: TableSpec = ADDRESS) -> DataFrame:
     """Current rows a refresh would move to another partition, counted per pair of values."""
     s = _snap(spark, folder)
@@ -374,6 +386,10 @@ def address_refresh_moves(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_moves(spark, folder, ADDRESS)
 
 
+def customer_refresh_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh_moves(spark, folder, CUSTOMER)
+
+
 def current_drift(spark: SparkSession, folder: str, spec: TableSpec = ADDRESS) -> DataFrame:
     """Keys whose current rows differ (as a multiset) from what a rebuild would give."""
     s = _snap(spark, folder)
