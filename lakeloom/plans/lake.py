@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.plans.context import JobRun
-from lakeloom.plans.loads import load_full, load_incremental, rebuild, refresh
+from lakeloom.plans.loads import check_refresh_after_load, load_full, load_incremental, rebuild, refresh
 from lakeloom.sources.layer import Lake
 from lakeloom.spec import TABLES
 
@@ -32,12 +32,20 @@ def layer_counts(lake: Lake) -> DataFrame:
 
 
 def incremental_run(run: JobRun) -> DataFrame:
-    """For each table: incremental history load, then refresh of current from the new history."""
-    for spec in TABLES.values():
+    """For each table: incremental history load, then refresh of current from the new history.
+
+    Every table's refresh is checked for ambiguous keys before anything is written, so a run
+    that has to fail leaves all six layers as they were (a partial run would otherwise append
+    the never-matching rows again when it is rerun).
+    """
+    checked = {
+        name: check_refresh_after_load(run.source(spec), run.lake.history(spec), run.lake.current(spec))
+        for name, spec in TABLES.items()
+    }
+    for name, spec in TABLES.items():
         history = run.lake.history(spec)
-        current = run.lake.current(spec)
         load_incremental(run.source(spec), history)
-        refresh(history.read(), current)
+        refresh(history.read(), run.lake.current(spec), checked_at=checked[name])
     return layer_counts(run.lake)
 
 

@@ -17,7 +17,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "static",
     # Shuffle and scan partitions of a few hundred MB: adaptive execution coalesces the many
     # shuffle partitions a large cluster is configured with down to this size, and splits
     # skewed ones (for example a hot key's versions) into pieces of it.

@@ -160,3 +160,19 @@ def test_quarantine_checks_schema_and_sets_rows_aside(spark):
         quarantine_split(rows.withColumn("v", rows["v"].cast("string")), KV)
     with pytest.raises(SchemaMismatchError):
         quarantine_split(rows.drop("p"), KV)
+
+
+def test_nightly_run_fails_before_writing_anything(spark, odd):
+    from lakeloom.plans.context import JobRun
+    from lakeloom.plans.lake import incremental_run
+    from lakeloom.spec import TABLES
+
+    run = JobRun(spark, odd, "nightly-check")
+    for spec in TABLES.values():
+        run.adopt(spec, "history")
+        run.adopt(spec, "current")
+    with pytest.raises(MergeConflictError):
+        incremental_run(run)
+    for spec in TABLES.values():
+        assert run.lake.history(spec).latest_version() == 0
+        assert run.lake.current(spec).latest_version() == 0
