@@ -86,3 +86,32 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark):
     got = sorted((r.window_start.day, r.window_start.hour, r.new_versions) for r in counts.read().collect())
     # The third file's 2024-01-01 row arrives after the stream has seen 2024-01-05: too late.
     assert got == [(1, 10, 1), (5, 10, 2)]
+
+
+def test_current_upsert_batch_replayed_after_a_crash_between_its_two_commits(spark):
+    from lakeloom.streaming.current_upsert import CurrentUpsertBatch
+
+    work = tempfile.mkdtemp(prefix="run-")
+    current = Layer(spark, os.path.join(work, "current"), KV)
+    current.replace(frame(spark, [(1, 1, "old"), (9, 1, "untouched")]))
+    checkpoint = os.path.join(work, "checkpoint")
+    CurrentUpsertBatch(current, checkpoint)(frame(spark, [(1, 5, "b0")]), 0)
+
+    crashing = CurrentUpsertBatch(current, checkpoint)
+    real_replace = crashing.current.replace
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped after the state was published")
+
+    crashing.current.replace = stop
+    try:
+        crashing(frame(spark, [(1, 7, "b1"), (2, 1, "new")]), 1)
+    except RuntimeError:
+        pass
+    crashing.current.replace = real_replace
+    assert as_set(current.read()) == [(1, 5, "b0", 0), (9, 1, "untouched", 0)]
+
+    restarted = CurrentUpsertBatch(Layer(spark, os.path.join(work, "current"), KV), checkpoint)
+    restarted(frame(spark, [(1, 7, "b1"), (2, 1, "new")]), 1)
+    restarted(frame(spark, [(1, 7, "b1"), (2, 1, "new")]), 1)
+    assert as_set(restarted.current.read()) == [(1, 7, "b1", 0), (2, 1, "new", 0), (9, 1, "untouched", 0)]
