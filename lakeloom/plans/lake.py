@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,17 @@ from lakeloom.spec import TABLES
 BOOTSTRAP_SEED = {"customer": None, "address": 10, "customeraddress": 10}
 
 
+def for_each_table(work) -> dict:
+    """Run ``work(name, spec)`` for every table at once, one thread per table.
+
+    The tables' loads are independent, so their Spark jobs can share the cluster; each table's
+    own steps still run in order. The first error is raised once all threads have finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(TABLES), thread_name_prefix="lakeloom-table") as pool:
+        futures = {name: pool.submit(work, name, spec) for name, spec in TABLES.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def layer_counts(lake: Lake) -> DataFrame:
     """Rows in each published layer of the lake, read back from the layers."""
     frames = []
@@ -38,14 +50,16 @@ def incremental_run(run: JobRun) -> DataFrame:
     that has to fail leaves all six layers as they were (a partial run would otherwise append
     the never-matching rows again when it is rerun).
     """
-    checked = {
-        name: check_refresh_after_load(run.source(spec), run.lake.history(spec), run.lake.current(spec))
-        for name, spec in TABLES.items()
-    }
-    for name, spec in TABLES.items():
+    checked = for_each_table(
+        lambda name, spec: check_refresh_after_load(run.source(spec), run.lake.history(spec), run.lake.current(spec))
+    )
+
+    def load_then_refresh(name, spec):
         history = run.lake.history(spec)
         load_incremental(run.source(spec), history)
         refresh(history.read(), run.lake.current(spec), checked_at=checked[name])
+
+    for_each_table(load_then_refresh)
     return layer_counts(run.lake)
 
 
@@ -60,10 +74,12 @@ def lake_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_reload(run: JobRun, seed: dict[str, int | None] | None = None) -> DataFrame:
     """For each table: full (or seeded) history load, then rebuild of current."""
-    for name, spec in TABLES.items():
+    def load_then_rebuild(name, spec):
         history = run.lake.history(spec)
         load_full(run.source(spec), history, limit=(seed or {}).get(name))
         rebuild(history.read(), run.lake.current(spec))
+
+    for_each_table(load_then_rebuild)
     return layer_counts(run.lake)
 
 
@@ -75,9 +91,12 @@ def lake_full_reload(spark: SparkSession, folder: str) -> DataFrame:
 def lake_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     """First run: seed or full history loads, incremental catch-up from the source, rebuild."""
     run = JobRun(spark, folder, "lake-bootstrap")
-    for name, spec in TABLES.items():
+
+    def first_run(name, spec):
         history = run.lake.history(spec)
         load_full(run.source(spec), history, limit=BOOTSTRAP_SEED[name])
         load_incremental(run.source(spec), history)
         rebuild(history.read(), run.lake.current(spec))
+
+    for_each_table(first_run)
     return layer_counts(run.lake)
