@@ -7,6 +7,10 @@ Modes: ``full`` and ``seed`` replace history with the source (``seed`` keeps ``-
 rows), ``incremental`` appends unseen versions to history, ``rebuild`` replaces current
 with the latest rows of history, ``refresh`` upserts them into current, and ``adopt``
 registers an existing Parquet dataset (``--source``) as the history or current layer.
+
+With ``--table all`` the whole lake under ``--lake`` is run from the snapshot folder
+``--snapshots`` (``<table>_source.parquet`` for each table), in mode ``incremental``,
+``full`` or ``bootstrap``.
 """
 
 from __future__ import annotations
@@ -17,29 +21,36 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from lakeloom.plans.lake import RUN_MODES, run_lake
 from lakeloom.plans.loads import load_full, load_incremental, rebuild, refresh
 from lakeloom.session import build_session
-from lakeloom.sources.layer import Layer
-from lakeloom.sources.tables import read_table
+from lakeloom.sources.layer import Lake, Layer
+from lakeloom.sources.tables import SnapshotFolder, read_table
 from lakeloom.spec import TABLES
 
-MODES = ("full", "seed", "incremental", "rebuild", "refresh", "adopt")
+MODES = ("full", "seed", "incremental", "rebuild", "refresh", "adopt", "bootstrap")
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="lakeloom", description="Run one lake load for one table.")
-    p.add_argument("--table", required=True, choices=sorted(TABLES))
+    p.add_argument("--table", required=True, choices=[*sorted(TABLES), "all"])
     p.add_argument("--mode", required=True, choices=MODES)
     p.add_argument("--source", help="Parquet dataset of the source snapshot (or the dataset to adopt)")
     p.add_argument("--history", help="root folder of the history layer")
     p.add_argument("--current", help="root folder of the current layer")
     p.add_argument("--layer", choices=("history", "current"), default="history", help="layer adopted by --mode adopt")
     p.add_argument("--limit", type=int, default=10, help="rows kept by --mode seed")
+    p.add_argument("--snapshots", help="with --table all: folder of <table>_source.parquet datasets")
+    p.add_argument("--lake", help="with --table all: root folder of the lake")
     return p.parse_args(argv)
 
 
 def dispatch(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run the load ``args`` describe and return what was published."""
+    if args.table == "all":
+        return dispatch_lake(spark, args)
+    if args.mode == "bootstrap":
+        raise SystemExit("--mode bootstrap needs --table all")
     spec = TABLES[args.table]
 
     def need(name: str) -> str:
@@ -66,6 +77,17 @@ def dispatch(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"table": spec.name, "mode": args.mode, "layer": "current", "version": version}
 
 
+def dispatch_lake(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Run every table through both layers from a snapshot folder."""
+    if args.mode not in RUN_MODES or not args.snapshots or not args.lake:
+        raise SystemExit(f"--table all needs --snapshots, --lake and a mode in {RUN_MODES}")
+    snapshots = SnapshotFolder(spark, args.snapshots)
+    sources = {name: snapshots.table(spec, "source") for name, spec in TABLES.items()}
+    counts = run_lake(Lake(spark, args.lake), sources, args.mode)
+    rows = {f"{r.table_name}_{r.layer}": r.row_count for r in counts.collect()}
+    return {"table": "all", "mode": args.mode, "rows": rows}
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> dict:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     result = dispatch(spark or build_session(f"lakeloom-{args.table}-{args.mode}"), args)

@@ -43,7 +43,7 @@ def layer_counts(lake: Lake) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def incremental_run(run: JobRun) -> DataFrame:
+def incremental_run(lake: Lake, sources: dict[str, DataFrame]) -> DataFrame:
     """For each table: incremental history load, then refresh of current from the new history.
 
     Every table's refresh is checked for ambiguous keys before anything is written, so a run
@@ -51,16 +51,51 @@ def incremental_run(run: JobRun) -> DataFrame:
     the never-matching rows again when it is rerun).
     """
     checked = for_each_table(
-        lambda name, spec: check_refresh_after_load(run.source(spec), run.lake.history(spec), run.lake.current(spec))
+        lambda name, spec: check_refresh_after_load(sources[name], lake.history(spec), lake.current(spec))
     )
 
     def load_then_refresh(name, spec):
-        history = run.lake.history(spec)
-        load_incremental(run.source(spec), history)
-        refresh(history.read(), run.lake.current(spec), checked_at=checked[name])
+        history = lake.history(spec)
+        load_incremental(sources[name], history)
+        refresh(history.read(), lake.current(spec), checked_at=checked[name])
 
     for_each_table(load_then_refresh)
-    return layer_counts(run.lake)
+    return layer_counts(lake)
+
+
+def full_reload(lake: Lake, sources: dict[str, DataFrame], seed: dict[str, int | None] | None = None,
+                catch_up: bool = False) -> DataFrame:
+    """For each table: full (or seeded) history load, optionally an incremental catch-up from the
+    same source, then a rebuild of current."""
+
+    def load_then_rebuild(name, spec):
+        history = lake.history(spec)
+        load_full(sources[name], history, limit=(seed or {}).get(name))
+        if catch_up:
+            load_incremental(sources[name], history)
+        rebuild(history.read(), lake.current(spec))
+
+    for_each_table(load_then_rebuild)
+    return layer_counts(lake)
+
+
+RUN_MODES = ("incremental", "full", "bootstrap")
+
+
+def run_lake(lake: Lake, sources: dict[str, DataFrame], mode: str) -> DataFrame:
+    """Take every table through both layers: ``incremental`` (the nightly run), ``full`` (full
+    loads and rebuilds) or ``bootstrap`` (the first run: seed or full load, catch-up, rebuild)."""
+    if mode == "incremental":
+        return incremental_run(lake, sources)
+    if mode == "full":
+        return full_reload(lake, sources)
+    if mode == "bootstrap":
+        return full_reload(lake, sources, seed=BOOTSTRAP_SEED, catch_up=True)
+    raise ValueError(f"unknown mode {mode!r}; expected one of {RUN_MODES}")
+
+
+def _sources(run: JobRun) -> dict[str, DataFrame]:
+    return {name: run.source(spec) for name, spec in TABLES.items()}
 
 
 def lake_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,34 +104,16 @@ def lake_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     for spec in TABLES.values():
         run.adopt(spec, "history")
         run.adopt(spec, "current")
-    return incremental_run(run)
-
-
-def full_reload(run: JobRun, seed: dict[str, int | None] | None = None) -> DataFrame:
-    """For each table: full (or seeded) history load, then rebuild of current."""
-    def load_then_rebuild(name, spec):
-        history = run.lake.history(spec)
-        load_full(run.source(spec), history, limit=(seed or {}).get(name))
-        rebuild(history.read(), run.lake.current(spec))
-
-    for_each_table(load_then_rebuild)
-    return layer_counts(run.lake)
+    return run_lake(run.lake, _sources(run), "incremental")
 
 
 def lake_full_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Full loads then rebuilds: the only route by which source deletes reach current."""
-    return full_reload(JobRun(spark, folder, "lake-full-reload"))
+    run = JobRun(spark, folder, "lake-full-reload")
+    return run_lake(run.lake, _sources(run), "full")
 
 
 def lake_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     """First run: seed or full history loads, incremental catch-up from the source, rebuild."""
     run = JobRun(spark, folder, "lake-bootstrap")
-
-    def first_run(name, spec):
-        history = run.lake.history(spec)
-        load_full(run.source(spec), history, limit=BOOTSTRAP_SEED[name])
-        load_incremental(run.source(spec), history)
-        rebuild(history.read(), run.lake.current(spec))
-
-    for_each_table(first_run)
-    return layer_counts(run.lake)
+    return run_lake(run.lake, _sources(run), "bootstrap")

@@ -72,3 +72,6 @@ def test_entry_point_runs_each_mode(spark, sf_small, tmp_path):
         # them again is ambiguous, and the layer must stay as the rebuild left it.
         assert Layer(spark, f"{root}/c", ADDRESS).latest_version() == 0
     assert misc_jobs.lake_entry_dispatch(spark, sf_small).count() > 0
+    whole = main(["--table", "all", "--mode", "full", "--snapshots", sf_small, "--lake", f"{root}/lake"], spark=spark)
+    source_rows = SnapshotFolder(spark, sf_small).table(ADDRESS, "source").count()
+    assert whole["rows"]["address_history"] == source_rows

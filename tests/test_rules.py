@@ -172,7 +172,7 @@ def test_nightly_run_fails_before_writing_anything(spark, odd):
         run.adopt(spec, "history")
         run.adopt(spec, "current")
     with pytest.raises(MergeConflictError):
-        incremental_run(run)
+        incremental_run(run.lake, {name: run.source(spec) for name, spec in TABLES.items()})
     for spec in TABLES.values():
         assert run.lake.history(spec).latest_version() == 0
         assert run.lake.current(spec).latest_version() == 0
