@@ -25,12 +25,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "lakeloom", master: str | None = None, **conf: str) -> SparkSession:
+def build_session(app_name: str = "lakeloom", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with :data:`RECOMMENDED_CONF` plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **conf}.items():
+    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
