@@ -46,3 +46,30 @@ def test_latest_joins_on_key_and_version(spark, sf_small):
     df = latest(SnapshotFolder(spark, sf_small).table(ADDRESS, "history"), ADDRESS.keys, ADDRESS.version)
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in optimized and "Window" not in optimized
+
+
+def _without_broadcast(spark, build):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return plan_text(build())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_latest_shuffles_on_key_and_version_so_a_hot_key_spreads(spark, sf_small):
+    history = SnapshotFolder(spark, sf_small).table(ADDRESS, "history")
+    physical = _without_broadcast(spark, lambda: latest(history, ADDRESS.keys, ADDRESS.version))
+    exchanges = [line for line in physical.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("addressid" in e and "modifieddate" in e for e in exchanges)
+
+
+def test_upsert_uses_no_full_outer_join(spark, sf_small):
+    from lakeloom.operators.merge import upsert
+
+    s = SnapshotFolder(spark, sf_small)
+    physical = _without_broadcast(
+        spark,
+        lambda: upsert(s.table(ADDRESS, "current"), latest(s.table(ADDRESS, "history"), ADDRESS.keys, ADDRESS.version), ADDRESS.keys),
+    )
+    assert "FullOuter" not in physical and "LeftOuter" in physical and "LeftAnti" in physical
