@@ -39,6 +39,10 @@ class CurrentUpsertBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if committed_entry(self.current, self.stream, batch_id) is not None:
             return
+        if batch.isEmpty():
+            # Batches without rows (for example those that only move the watermark) publish
+            # nothing, so the log does not grow with idle triggers.
+            return
         spec = self.current.spec
         info = {"job": "stream-upsert", "table": spec.name, "stream": self.stream, "batch": batch_id,
                 "baseline": self.baseline}

@@ -30,6 +30,10 @@ class HistoryAppendBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if committed_entry(self.history, self.stream, batch_id) is not None:
             return
+        if batch.isEmpty():
+            # Batches without rows (for example those that only move the watermark) publish
+            # nothing, so the log does not grow with idle triggers.
+            return
         spec = self.history.spec
         matchable = all_not_null(*spec.keys, spec.version)
         starting = self.history.read(self.baseline)

@@ -58,6 +58,10 @@ class CountsUpsertBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if committed_entry(self.counts, self.stream, batch_id) is not None:
             return
+        if batch.isEmpty():
+            # Batches without rows (for example those that only move the watermark) publish
+            # nothing, so the log does not grow with idle triggers.
+            return
         info = {"job": "stream-hourly", "stream": self.stream, "batch": batch_id}
         if self.counts.exists():
             kept = self.counts.read().join(batch.select("table_name", "window_start"), ["table_name", "window_start"], "left_anti")
