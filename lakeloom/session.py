@@ -25,12 +25,16 @@ RECOMMENDED_CONF = {
 }
 
 
+# Batch command-line runs need no web UI or progress bar; ``conf`` can turn them back on.
+BATCH_CONF = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+
+
 def build_session(app_name: str = "lakeloom", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with :data:`RECOMMENDED_CONF` plus ``conf``."""
+    """Create or reuse a session with :data:`RECOMMENDED_CONF` and :data:`BATCH_CONF` plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    for k, v in {**RECOMMENDED_CONF, **BATCH_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
