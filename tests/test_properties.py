@@ -5,9 +5,12 @@ from __future__ import annotations
 import collections
 import tempfile
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from lakeloom.errors import MergeConflictError
+from lakeloom.operators.merge import check_no_conflicts, upsert
 from lakeloom.operators.versions import latest
 from lakeloom.plans.loads import load_full, load_incremental, rebuild, refresh
 from lakeloom.sources.layer import Layer
@@ -64,3 +67,30 @@ def test_refresh_after_appends_equals_rebuild_without_ties(spark, first, later):
     refresh(h.read(), refreshed)
     rebuild(h.read(), rebuilt)
     assert bag(refreshed.read()) == bag(rebuilt.read()) == bag(latest(h.read(), ["k"], "v"))
+
+
+def _merge_by_hand(target, source):
+    """Merge semantics written out row by row; None when a target row matches several rows."""
+    by_key = collections.defaultdict(list)
+    for row in source:
+        if row[0] is not None:
+            by_key[row[0]].append(row)
+    target_keys = {row[0] for row in target if row[0] is not None}
+    if any(len(by_key[k]) > 1 for k in target_keys):
+        return None
+    out = [by_key[t[0]][0] if t[0] is not None and by_key.get(t[0]) else t for t in target]
+    out += [s for s in source if s[0] is None or s[0] not in target_keys]
+    return collections.Counter(out)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(target=rows_with_nulls, source=rows_with_nulls)
+def test_upsert_matches_a_merge_written_by_hand(spark, target, source):
+    t, s = frame(spark, target), frame(spark, source)
+    expected = _merge_by_hand(target, source)
+    if expected is None:
+        with pytest.raises(MergeConflictError):
+            check_no_conflicts(t, s, ["k"])
+        return
+    check_no_conflicts(t, s, ["k"])
+    assert bag(upsert(t, s, ["k"])) == expected
