@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import duckdb
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -94,3 +94,22 @@ def test_approx_distinct_is_within_five_percent(spark):
     df = spark.range(0, 200_000).select((F.col("id") % 50_000).alias("k"))
     est = df.agg(F.approx_count_distinct("k", 0.01)).first()[0]
     assert abs(est - 50_000) <= 0.05 * 50_000
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 30), st.integers(1, 40)), min_size=1, max_size=60))
+def test_connected_components_property(spark, edges):
+    df = spark.createDataFrame(edges, "c long, a long")
+    got = {r.c: r.component for r in connected_components(df, "c", "a").collect()}
+    assert got == _components_brute(edges)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.sets(st.tuples(st.sampled_from([1, 1, 1, 2, 3]), st.integers(0, 200)), min_size=1, max_size=120))
+def test_next_version_property(spark, pairs):
+    df = spark.createDataFrame(sorted(pairs), "k int, v int").repartition(4)
+    got = {(r.k, r.v): r.next_version for r in next_version(df, ["k"], "v").collect()}
+    for (k, v), nxt in got.items():
+        later = [w for kk, w in pairs if kk == k and w > v]
+        assert nxt == (min(later) if later else None)
+    assert set(got) == set(pairs)
