@@ -411,6 +411,14 @@ ADDRESS_CURRENT_AFTER_STREAM = f"""
 WITH hs AS (SELECT DISTINCT * FROM ({latest_rows(ADDRESS, table(ADDRESS, 'history'))}) x)
 SELECT * FROM hs UNION ALL
 SELECT c.* FROM address_current c WHERE NOT EXISTS (SELECT 1 FROM hs WHERE hs.addressid = c.addressid)"""
+# When the history arrives as a single batch no row is behind the watermark, so the hourly
+# stream counts every non-NULL version.
+ADDRESS_VERSIONS_PER_HOUR = """
+SELECT 'address' AS table_name,
+       date_trunc('hour', timezone('UTC', modifieddate)) AS window_start,
+       date_trunc('hour', timezone('UTC', modifieddate)) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS new_versions
+FROM address_history WHERE modifieddate IS NOT NULL GROUP BY 2, 3"""
 LAKE_INCREMENTAL_RUN_COUNTS = _lake_incremental_counts()
 LAKE_FULL_RELOAD_COUNTS = _lake_full_counts()
 CUSTOMER_SOURCE_ROWS = table(CUSTOMER, "source")
@@ -494,4 +502,5 @@ ALL: dict[str, str] = {
     "address_refresh_conflicts": ADDRESS_REFRESH_CONFLICTS,
     "customer_refresh_moves": CUSTOMER_REFRESH_MOVES,
     "customeraddress_refresh_plan": CUSTOMERADDRESS_REFRESH_PLAN,
+    "history_changes_stream_hourly": ADDRESS_VERSIONS_PER_HOUR,
 }
