@@ -419,6 +419,10 @@ SELECT 'address' AS table_name,
        date_trunc('hour', timezone('UTC', modifieddate)) + INTERVAL 1 HOUR AS window_end,
        count(*) AS new_versions
 FROM address_history WHERE modifieddate IS NOT NULL GROUP BY 2, 3"""
+CUSTOMER_CURRENT_AFTER_LOAD_AND_REFRESH = merged(
+    CUSTOMER, table(CUSTOMER, "current"),
+    latest_rows(CUSTOMER, f"SELECT * FROM ({history_after_incremental(CUSTOMER)}) hh"),
+)
 LAKE_INCREMENTAL_RUN_COUNTS = _lake_incremental_counts()
 LAKE_FULL_RELOAD_COUNTS = _lake_full_counts()
 CUSTOMER_SOURCE_ROWS = table(CUSTOMER, "source")
@@ -503,4 +507,5 @@ ALL: dict[str, str] = {
     "customer_refresh_moves": CUSTOMER_REFRESH_MOVES,
     "customeraddress_refresh_plan": CUSTOMERADDRESS_REFRESH_PLAN,
     "history_changes_stream_hourly": ADDRESS_VERSIONS_PER_HOUR,
+    "lake_entry_dispatch": CUSTOMER_CURRENT_AFTER_LOAD_AND_REFRESH,
 }

@@ -44,6 +44,8 @@ def test_matches_reference_sql_odd(spark, odd, name):
     con = duck(odd)
     if name == "lake_incremental_run":
         fails = any(_refresh_conflicts(con, t, after_incremental=True) for t in reference_sql.TABLES)
+    elif name == "lake_entry_dispatch":
+        fails = _refresh_conflicts(con, "customer", after_incremental=True)
     else:
         fails = name in REFRESHING and _refresh_conflicts(con, REFRESHING[name])
     if fails:
