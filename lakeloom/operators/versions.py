@@ -50,6 +50,9 @@ def new_versions(source: DataFrame, history: DataFrame, keys: list[str] | tuple[
     """Source rows whose (key, version) pair history has not seen, repeats included.
 
     Plain equality: a row with a NULL key part or version never matches and is always new.
+    History is read for its key and version columns only; its pairs are de-duplicated map-side,
+    and that aggregate's hash partitioning on (key, version) is what the anti join needs, so each
+    side is shuffled once.
     """
     cols = source.columns
     return source.join(seen_versions(history, keys, version), on=[*keys, version], how="left_anti").select(*cols)
