@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.errors import MergeConflictError
 from lakeloom.functions.columns import all_not_null
+from lakeloom.session import job_description
 
 _S = "__src_"
 _HIT = "__src_matched"
@@ -53,7 +54,8 @@ def find_conflicts(target: DataFrame, source: DataFrame, keys: list[str] | tuple
 
 
 def check_no_conflicts(target: DataFrame, source: DataFrame, keys: list[str] | tuple[str, ...], what: str = "") -> None:
-    hits = find_conflicts(target, source, keys)
+    with job_description(source.sparkSession, f"{what or 'merge'}: check for several matches"):
+        hits = find_conflicts(target, source, keys)
     if hits:
         shown = ", ".join(str(tuple(r[k] for k in keys)) for r in hits[:5])
         raise MergeConflictError(

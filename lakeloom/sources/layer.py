@@ -27,6 +27,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.errors import CommitConflictError, LayerMissingError
+from lakeloom.session import job_description
 from lakeloom.sources.fs import FileSystem
 from lakeloom.spec import TableSpec
 
@@ -183,7 +184,10 @@ class Layer:
     def stage(
         self, df: DataFrame, op: str, info: dict | None = None, base_version: int | None = None
     ) -> PendingCommit:
-        return PendingCommit(self, op, [self.write_segment(df)], dict(info or {}), base_version)
+        info = dict(info or {})
+        with job_description(self.spark, f"{info.get('job', op)} {self.spec.name}: write {self.root}"):
+            segment = self.write_segment(df)
+        return PendingCommit(self, op, [segment], info, base_version)
 
     def replace(self, df: DataFrame, info: dict | None = None) -> int:
         return self.stage(df, "replace", info).publish()
