@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.session import new_work_dir
 from lakeloom.sources.layer import Lake, Layer
-from lakeloom.sources.tables import SnapshotFolder
+from lakeloom.sources.tables import SnapshotFolder, check_schema
 from lakeloom.spec import TableSpec
 
 
@@ -18,8 +18,15 @@ class JobRun:
         self.spark = spark
         self.snapshots = SnapshotFolder(spark, folder)
         self.lake = Lake(spark, lake_root or new_work_dir(spark, label))
+        self._checked: set[str] = set()
 
     def source(self, spec: TableSpec) -> DataFrame:
+        """The source snapshot, read with the declared schema after its own schema has been
+        checked once per run (a changed operational table fails the load instead of loading
+        NULLs for a missing column)."""
+        if spec.name not in self._checked:
+            check_schema(self.snapshots.raw(f"{spec.name}_source"), spec)
+            self._checked.add(spec.name)
         return self.snapshots.table(spec, "source")
 
     def given(self, spec: TableSpec, layer: str) -> DataFrame:
