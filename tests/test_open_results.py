@@ -10,7 +10,7 @@ from lakeloom.cli import main
 from lakeloom.errors import MergeConflictError
 from lakeloom.sources.layer import Layer
 from lakeloom.plans import dimension, history_jobs, lake, misc_jobs, reports
-from lakeloom.spec import ADDRESS, CUSTOMERADDRESS
+from lakeloom.spec import ADDRESS, CUSTOMER, CUSTOMERADDRESS
 from lakeloom.sources.tables import SnapshotFolder
 from tests.conftest import spark_rows
 
@@ -26,7 +26,7 @@ def test_seed_is_a_sub_multiset_of_the_source(spark, odd):
 def test_distinct_key_estimates_within_five_percent(spark, odd):
     est = {r.table_name: r.distinct_keys for r in reports.history_distinct_keys_approx(spark, odd).collect()}
     s = SnapshotFolder(spark, odd)
-    for name, spec in [("address", ADDRESS), ("customeraddress", CUSTOMERADDRESS)]:
+    for name, spec in [("customer", CUSTOMER), ("address", ADDRESS), ("customeraddress", CUSTOMERADDRESS)]:
         exact = s.table(spec, "history").where(F.col(spec.keys[0]).isNotNull()).select(*spec.keys).dropna().distinct().count()
         assert abs(est[name] - exact) <= 0.05 * exact
 
