@@ -29,8 +29,10 @@ def quarantine_split(source: DataFrame, spec: TableSpec) -> tuple[DataFrame, Dat
 
 
 def quarantine_schema(spec: TableSpec) -> TableSpec:
+    """The quarantine table: the source columns plus ``reason``, written unpartitioned (it is
+    small, and a NULL-keyed row has no useful partition)."""
     schema = T.StructType([*spec.schema.fields, T.StructField("reason", T.StringType(), True)])
-    return TableSpec(f"{spec.name}_quarantine", spec.keys, spec.version, spec.partition_by, schema)
+    return TableSpec(f"{spec.name}_quarantine", spec.keys, spec.version, "", schema)
 
 
 def source_quarantine(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -40,7 +42,6 @@ def source_quarantine(spark: SparkSession, folder: str, spec: TableSpec) -> Data
     raw = run.snapshots.raw(f"{spec.name}_source")
     accepted, quarantined = quarantine_split(raw, spec)
     store = run.lake.layer(quarantine_schema(spec), "quarantine")
-    store.partition_by = None
     store.replace(quarantined, {"job": "quarantine", "table": spec.name})
     run.lake.layer(spec, "load_input").replace(accepted, {"job": "quarantine", "table": spec.name})
     return store.read()

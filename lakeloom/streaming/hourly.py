@@ -73,7 +73,6 @@ class CountsUpsertBatch:
 
 def start_hourly_counts(stream: DataFrame, version: str, table_name: str, counts: Layer, checkpoint: str,
                         delay: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
-    counts.partition_by = None
     return (
         hourly_counts(stream, version, table_name, delay)
         .writeStream.outputMode("update")
