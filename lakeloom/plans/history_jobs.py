@@ -32,7 +32,8 @@ def customeraddress_history_full(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def address_history_seed(spark: SparkSession, folder: str) -> DataFrame:
-    """Seed history with ten arbitrary source rows, leaving a backlog for the incremental load."""
+    """Seed history with ten source rows (the first ten in column order), leaving a backlog for
+    the incremental load."""
     return history_full(spark, folder, ADDRESS, limit=SEED_ROWS)
 
 

@@ -15,6 +15,7 @@ pending commit.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeloom.errors import MergeConflictError
 from lakeloom.operators.merge import MergeMaps, check_no_conflicts, upsert
@@ -30,8 +31,11 @@ def _info(job: str, spec: TableSpec, **extra) -> dict:
 def stage_full(source: DataFrame, history: Layer, limit: int | None = None) -> PendingCommit:
     rows = source.select(*history.spec.columns)
     if limit is not None:
-        # A seed load keeps n arbitrary rows so that a later incremental load has a backlog.
-        rows = rows.limit(limit)
+        # A seed load keeps n rows so that a later incremental load has a backlog. Taking the
+        # first n in column order makes the seed repeatable; Spark plans it as a top-n per
+        # partition merged on one task (n rows each), not as a full sort.
+        order = [F.col(c).asc_nulls_first() for c in history.spec.columns]
+        rows = rows.orderBy(*order).limit(limit)
     return history.stage(rows, "replace", _info("full" if limit is None else "seed", history.spec, limit=limit))
 
 
