@@ -7,6 +7,7 @@ every key and is rebuilt or upserted from history. All data work runs as Spark D
 plans; layers are partitioned Parquet published atomically through a small commit log.
 """
 
+from lakeloom.sources.layer import Lake, Layer
 from lakeloom.spec import ADDRESS, CUSTOMER, CUSTOMERADDRESS, TABLES, TableSpec
 
-__all__ = ["ADDRESS", "CUSTOMER", "CUSTOMERADDRESS", "TABLES", "TableSpec"]
+__all__ = ["ADDRESS", "CUSTOMER", "CUSTOMERADDRESS", "TABLES", "Lake", "Layer", "TableSpec"]
