@@ -1,8 +1,9 @@
 """Link documents whose sets of word n-grams overlap, and find the groups they form.
 
+A set with many n-grams that no other set has is linked with nothing, which rules out most documents.
 Two sets that are similar enough differ in few n-grams. If the n-grams are dealt to more parts (by
-hash) than two such sets can differ in, at least one part is the same in both. So documents are
-first gathered into families by equal parts, which takes one sort and no pairs. Within a family the
+hash) than two such sets can differ in, at least one part is the same in both. So the other documents are
+gathered into families by equal parts, which takes one sort and no pairs. Within a family the
 document by n-gram incidence matrix is multiplied with its own transpose, block by block: each product
 with one row gives that document's overlap with all others at once, and pairs below the bound
 that follows from their sizes are discarded. Documents that are already known to be in one group
@@ -81,11 +82,12 @@ def set_parts(ngrams: np.ndarray, percent: int) -> np.ndarray:
 
 
 def block_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first one of its group. Two sets of different groups are never linked."""
+    """For each set one that stands for its group. Two sets of different groups are never linked."""
     n = len(sets)
-    sizes = np.array([len(s) for s in sets])
-    _, columns = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sizes = np.array([len(sets[k]) for k in order])
+    _, columns = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
     group, done, row = np.arange(n), np.zeros(n, dtype=bool), np.zeros(columns.max() + 1, dtype=np.int32)
     while True:
         # A pair needs no product once either document had one, or both are in one group. The
@@ -93,15 +95,56 @@ def block_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         left = np.flatnonzero(~done)
         members = np.bincount(group[left], minlength=n)
         if np.count_nonzero(members) < 2:
-            return group
+            break
         i = left[np.argmin(members[group[left]])] if done.any() else left[0]
-        own = columns[starts[i] : starts[i] + sizes[i]]
+        # Sizes of linked sets lie within this range.
+        a, b = np.searchsorted(sizes, -(-percent * sizes[i] // 100)), np.searchsorted(sizes, 100 * sizes[i] // percent, side="right")
+        own = columns[starts[i] : starts[i + 1]]
         row[own] = 1
-        overlap = np.add.reduceat(row[columns], starts)
+        overlap = np.add.reduceat(row[columns[starts[a] : starts[b]]], starts[a:b] - starts[a])
         row[own] = 0
-        linked = group[100 * overlap >= percent * (sizes[i] + sizes - overlap)]
-        group[np.isin(group, linked)] = linked.min()
+        linked = np.unique(group[a:b][100 * overlap >= percent * (sizes[i] + sizes[a:b] - overlap)])
+        if len(linked) > 1:
+            group[np.isin(group, linked)] = linked[0]
         done[i] = True
+    found = np.empty(n, dtype=np.int64)
+    found[order] = order[group]
+    return found
+
+
+def arrow_rows(**columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+
+def linkable_sets(texts: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
+    """The distinct sets that may be linked to another one: ``doc_id, key, ngrams``.
+
+    A set with more n-grams of its own than (100 - percent) % of its size is linked with nothing. Counting
+    only the n-grams with the smallest hashes, twice that share of them, rules out nearly all such
+    sets and no other.
+    """
+    own_share = (100 - percent) / 100
+    smallest = np.uint64(min(2 * own_share, 1) * (2**64 - 2**12))
+
+    def deal(batches):
+        for batch in small_slices(batches):
+            sets = [s for s in (ngram_set(text.as_py(), n) for text in batch["text"]) if len(s)]
+            counts = [int(np.searchsorted(s, smallest)) for s in sets]
+            keys = np.repeat(np.array([set_key(s) for s in sets], dtype=np.int64), counts)
+            yield arrow_rows(ngram=pa.array(np.concatenate([np.zeros(0, np.uint64), *(s[:k] for s, k in zip(sets, counts))]).view(np.int64)), key=pa.array(keys))
+
+    held = texts.select("text").mapInArrow(deal, "ngram long, key long").groupBy("ngram").agg(F.min("key").alias("key"), F.max("key").alias("last"))
+    own = held.where("key = last").groupBy("key").agg(F.count("*").alias("own"))
+    distinct = rows.where("key is not null").groupBy("key", "n_ngrams").agg(F.min("doc_id").alias("doc_id"))
+    chosen = distinct.join(own, "key", "left").where(F.coalesce("own", F.lit(0)) <= F.col("n_ngrams") * own_share).select("doc_id", "key")
+
+    def sets_of(batches):
+        for batch in small_slices(batches):
+            sets = [ngram_set(text.as_py(), n) for text in batch["text"]]
+            fits = pa.array([set_key(s) == k for s, k in zip(sets, batch["key"].to_pylist())])
+            yield arrow_rows(doc_id=batch["doc_id"], key=batch["key"], ngrams=pa.array([s.tobytes() for s in sets], pa.binary())).filter(fits)
+
+    return staged(texts.join(chosen, "doc_id").select("doc_id", "key", "text").mapInArrow(sets_of, "doc_id long, key long, ngrams binary"), "linkable-sets")
 
 
 def linked_sets(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -112,40 +155,29 @@ def linked_sets(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataF
     def describe(batches):
         for batch in small_slices(batches):
             sets = [ngram_set(text.as_py(), n) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(map(set_key, sets), pa.int64())], names=["doc_id", "n_ngrams", "key"])
+            yield arrow_rows(doc_id=batch["doc_id"], n_ngrams=pa.array(map(len, sets), pa.int64()), key=pa.array(map(set_key, sets), pa.int64()))
+
+    rows = staged(texts.mapInArrow(describe, "doc_id long, n_ngrams long, key long"), "ngram-sets")
+    sets = linkable_sets(texts, rows, n, percent)
 
     def deal(batches):
         for batch in small_slices(batches):
-            sets = [s for s in (ngram_set(text.as_py(), n) for text in batch["text"]) if len(s)]
-            parts = [set_parts(s, percent) for s in sets]
-            keys = np.repeat(np.array([set_key(s) for s in sets], dtype=np.int64), [len(p) for p in parts])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)), pa.array(keys)], names=["part", "key"])
+            parts = [set_parts(np.frombuffer(s.as_py(), dtype=np.uint64), percent) for s in batch["ngrams"]]
+            keys = np.repeat(batch["key"].to_numpy(), [len(p) for p in parts])
+            yield arrow_rows(part=pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)), key=pa.array(keys))
 
-    rows = staged(texts.mapInArrow(describe, "doc_id long, n_ngrams long, key long"), "ngram-sets")
-    parts = texts.select("text").mapInArrow(deal, "part long, key long")
     before = F.lag("key").over(Window.partitionBy("part").orderBy("key"))
-    alike = parts.withColumn("other", before).where("key <> other").select("key", "other").distinct()
-    families = staged(component_labels(alike, "key", "other", "family").withColumnRenamed("node", "key"), "families")
-    members = rows.join(families, "key").groupBy("key", "family", "n_ngrams").agg(F.min("doc_id").alias("doc_id"))
-    members = staged(members, "members")
+    alike = sets.select("key", "ngrams").mapInArrow(deal, "part long, key long").withColumn("other", before)
+    alike = staged(alike.where("key <> other").select("key", "other").distinct(), "equal-parts")
+    families = component_labels(alike, "key", "other", "family").withColumnRenamed("node", "key")
+    members = staged(sets.join(families, "key"), "families")
 
     # A family of several blocks is compared block pair by block pair.
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n_ngrams") / BLOCK_NGRAMS).alias("blocks"))
+    blocks = members.groupBy("family").agg(F.ceil(F.sum(F.octet_length("ngrams") / 8) / BLOCK_NGRAMS).alias("blocks"))
     own = F.pmod(F.xxhash64("key"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != own) | (F.col("blocks") == 1))
     cells = F.transform(others, lambda b: F.struct(F.least(b, own).alias("a"), F.greatest(b, own).alias("b")))
-
-    def sets_of(batches):
-        for batch in small_slices(batches):
-            sets = [ngram_set(text.as_py(), n) for text in batch["text"]]
-            fits = pa.array([set_key(s) == k for s, k in zip(sets, batch["key"].to_pylist())])
-            out = pa.RecordBatch.from_arrays([batch["doc_id"], batch["family"], batch["cells"], pa.array([s.tobytes() for s in sets], pa.binary())], names=["doc_id", "family", "cells", "ngrams"])
-            yield out.filter(fits)
-
-    chosen = members.join(blocks, "family").select("doc_id", "key", "family", cells.alias("cells"))
-    shape = "doc_id long, family long, cells array<struct<a: long, b: long>>, ngrams binary"
-    matrix = texts.join(chosen, "doc_id").select("doc_id", "key", "family", "cells", "text").mapInArrow(sets_of, shape)
-    matrix = matrix.select("doc_id", "family", F.explode("cells").alias("cell"), "ngrams")
+    matrix = members.join(blocks, "family").select("doc_id", "family", F.explode(cells).alias("cell"), "ngrams").select("family", "cell.*", "doc_id", "ngrams")
 
     def compare(batches):
         held: list[tuple[int, bytes]] = []
@@ -155,22 +187,22 @@ def linked_sets(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataF
             ids = np.array([i for i, _ in held], dtype=np.int64)
             group = block_groups([np.frombuffer(s, dtype=np.uint64) for _, s in held], percent)
             linked = group != np.arange(len(ids))
-            return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[group[linked]])], names=["doc_id", "other"])
+            return arrow_rows(doc_id=pa.array(ids[linked]), other=pa.array(ids[group[linked]]))
 
         for batch in batches:
-            for at, doc_id, ngrams in zip(zip(batch["family"].to_pylist(), batch["a"].to_pylist(), batch["b"].to_pylist()), batch["doc_id"].to_pylist(), batch["ngrams"]):
-                if at != current and held:
+            for *cell, doc_id, ngrams in zip(*(batch[c].to_pylist() for c in ("family", "a", "b", "doc_id")), batch["ngrams"]):
+                if cell != current and held:
                     yield groups()
                     held = []
-                current = at
+                current = cell
                 held.append((doc_id, ngrams.as_py()))
         if held:
             yield groups()
 
-    dealt = matrix.select("family", "cell.a", "cell.b", "doc_id", "ngrams").repartition("family", "a", "b").sortWithinPartitions("family", "a", "b", "doc_id")
-    links = dealt.mapInArrow(compare, "doc_id long, other long")
+    dealt = matrix.repartition("family", "a", "b").sortWithinPartitions("family", "a", "b", "doc_id")
+    links = staged(dealt.mapInArrow(compare, "doc_id long, other long"), "ngram-links")
     groups = component_labels(links, "doc_id", "other", "component_id").withColumnRenamed("node", "doc_id")
-    return rows, staged(members.join(groups, "doc_id").select("key", "component_id"), "ngram-groups")
+    return rows, members.select("doc_id", "key").join(groups, "doc_id").select("key", "component_id")
 
 
 def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
