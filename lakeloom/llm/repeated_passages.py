@@ -30,6 +30,14 @@ SEED_BYTES = 24
 # Text whose pieces are looked at in one task.
 BUCKET_BYTES = 16 << 20
 
+# What is sent of each piece: 32 bits of its seed and 48 of its content, which only has to tell
+# pieces of one seed apart.
+PACKED = [("seed", "<u4"), ("content", "<u4"), ("more", "<u2")]
+
+# What comes back for a text: twice the piece's number within its bucket, and one more if its bytes are needed.
+ANSWER = [("text_key", "<i8"), ("pick", "<i4")]
+TOLD = [*ANSWER, ("bucket", "<i8")]
+
 # Suffixes that are sorted at once.
 SORTED_AT_ONCE = 200_000
 
@@ -72,8 +80,7 @@ class Pieces:
 
 
 def pack(pieces: Pieces, chosen: np.ndarray) -> bytes:
-    """32 bits of each seed and 48 of each content, which only has to tell pieces of one seed apart."""
-    row = np.empty(len(chosen), dtype=[("seed", "<u4"), ("content", "<u4"), ("more", "<u2")])
+    row = np.empty(len(chosen), dtype=PACKED)
     row["seed"] = pieces.seed[chosen] & np.uint64(0xFFFFFFFF)
     row["content"] = pieces.content[chosen] & np.uint64(0xFFFFFFFF)
     row["more"] = pieces.content[chosen] >> np.uint64(48)
@@ -179,11 +186,11 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     if least < SEED_BYTES + 8:
         raise ValueError(f"repeats must have at least {SEED_BYTES + 8} bytes")
     text = F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b""))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).withColumn("text_key", F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).withColumn("text_key", F.xxhash64("doc_id", "text"))
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
     def send(batches):
-        for batch in small_slices(batches, 1024):
+        for batch in small_slices(batches, 384):
             pieces = Pieces([t.as_py() for t in batch["text"]], least)
             bucket = bucket_of(pieces, buckets)
             order = np.argsort(bucket, kind="stable")
@@ -203,46 +210,55 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
             for row in batch.to_pylist():
                 held.setdefault(row["bucket"], []).append([row[c] for c in ("doc_ids", "text_keys", "counts", "pieces")])
         for bucket, parts in held.items():
-            ids, keys, counts, rows = (np.frombuffer(b"".join(c), t) for c, t in zip(zip(*parts), ("<i8", "<i8", "<i4", [("seed", "<u4"), ("content", "<u4"), ("more", "<u2")])))
+            ids, keys, counts, rows = (np.frombuffer(b"".join(c), t) for c, t in zip(zip(*parts), ("<i8", "<i8", "<i4", PACKED)))
             parts.clear()
             doc = np.repeat(np.arange(len(counts)), counts)
             number = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
             whole, unsure = repeated_pieces(rows, doc, ids)
             picked = np.concatenate([whole, unsure])
-            code = np.concatenate([2 * number[whole], 2 * number[unsure] + 1])
-            order = np.argsort(doc[picked], kind="stable")
-            docs_, first = np.unique(doc[picked][order], return_index=True)
-            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(code[order].astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[docs_]), pa.array(keys[docs_]), pa.array(np.full(len(docs_), bucket)), lists], names=["doc_id", "text_key", "bucket", "picks"])
-
+            answers = np.empty(len(picked), dtype=ANSWER)
+            answers["text_key"], answers["pick"] = keys[doc[picked]], np.concatenate([2 * number[whole], 2 * number[unsure] + 1])
+            to = keys[doc[picked]] % buckets
+            order = np.argsort(to, kind="stable")
+            cuts = np.searchsorted(to[order], np.arange(buckets + 1))
+            full = np.flatnonzero(np.diff(cuts)).tolist()
+            answers = [answers[order[cuts[k] : cuts[k + 1]]].tobytes() for k in full]
+            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), pa.array([bucket] * len(full), pa.int64()), pa.array(answers, pa.binary())], names=["reader", "bucket", "answers"])
+
+    # Each bucket answers the tasks that hold the texts, not each text.
     sent = texts.where("doc_id is not null").mapInArrow(send, "bucket long, doc_ids binary, text_keys binary, counts binary, pieces binary")
-    picks = sent.repartition(buckets, "bucket").mapInArrow(look, "doc_id long, text_key long, bucket long, picks array<int>")
-    # Rows that repeat a document get each answer once for each of them.
-    picks = picks.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("bucket", "picks")).alias("answers"))
-
-    def cut(batches):
-        kind = pa.list_(pa.struct([("seed", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())]))
-        for batch in small_slices(batches):
-            pieces = Pieces([t.as_py() for t in batch["text"]], least)
-            bucket = bucket_of(pieces, buckets)
-            order = np.lexsort((bucket, pieces.doc))
-            ordered = pieces.doc[order] * buckets + bucket[order]
-            spans, unsure = [], []
-            for k, (text, answers) in enumerate(zip(batch["text"], batch["answers"].to_pylist())):
-                chosen, odd = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-                for answer in answers or ():
-                    codes = np.array(answer["picks"])
-                    chosen.append(order[np.searchsorted(ordered, k * buckets + answer["bucket"]) + codes // 2])
-                    odd.append(codes % 2 == 1)
-                chosen, odd = np.concatenate(chosen), np.concatenate(odd)
-                start, end = pieces.start[chosen], pieces.start[chosen] + pieces.windows[chosen] + least - 1
-                spans.append([{"start": a, "end": b} for a, b in merged(np.stack([start[~odd], end[~odd]], axis=1))])
-                raw = text.as_py() if odd.any() else b""
-                unsure.append([{"seed": s, "start": a, "bytes": raw[a:b]} for s, a, b in zip(pieces.seed[chosen[odd]].view(np.int64).tolist(), start[odd].tolist(), end[odd].tolist())])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], batch["text"], pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(unsure, kind)], names=["doc_id", "text_key", "text", "spans", "unsure"])
+    answers = sent.repartition(buckets, "bucket").mapInArrow(look, "reader long, bucket long, answers binary")
+
+    def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        told = [np.zeros(0, dtype=TOLD)]
+        for bucket, packed in zip(answers["bucket"].to_pylist(), answers["answers"]):
+            rows = np.frombuffer(packed.as_py(), ANSWER)
+            told.append(np.empty(len(rows), dtype=TOLD))
+            told[-1]["text_key"], told[-1]["pick"], told[-1]["bucket"] = rows["text_key"], rows["pick"], bucket
+        told = np.concatenate(told)
+        told = told[np.argsort(told["text_key"], kind="stable")]
+        return pa.Table.from_batches([with_answers(batch, told) for batch in small_slices(texts.to_batches(), 384)])
+
+    def with_answers(batch: pa.RecordBatch, told: np.ndarray) -> pa.RecordBatch:
+        pieces = Pieces([t.as_py() for t in batch["text"]], least)
+        bucket = bucket_of(pieces, buckets)
+        order = np.lexsort((bucket, pieces.doc))
+        ordered = pieces.doc[order] * buckets + bucket[order]
+        spans, unsure = [], []
+        for k, (text, doc_id, key) in enumerate(zip(batch["text"], batch["doc_id"].to_pylist(), batch["text_key"].to_pylist())):
+            a, b = (int(np.searchsorted(told["text_key"], key, side)) if doc_id is not None else 0 for side in ("left", "right"))
+            chosen = order[np.searchsorted(ordered, k * buckets + told["bucket"][a:b]) + told["pick"][a:b] // 2]
+            odd = told["pick"][a:b] % 2 == 1
+            start, end = pieces.start[chosen], pieces.start[chosen] + pieces.windows[chosen] + least - 1
+            spans.append([{"start": x, "end": y} for x, y in merged(np.stack([start[~odd], end[~odd]], axis=1))])
+            raw = text.as_py() if odd.any() else b""
+            unsure.append([{"seed": s, "start": x, "bytes": raw[x:y]} for s, x, y in zip(pieces.seed[chosen[odd]].view(np.int64).tolist(), start[odd].tolist(), end[odd].tolist())])
+        kinds = [pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.list_(pa.struct([("seed", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())]))]
+        return pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], batch["text"], pa.array(spans, kinds[0]), pa.array(unsure, kinds[1])], names=["doc_id", "text_key", "text", "spans", "unsure"])
 
     span = "array<struct<start: long, end: long>>"
-    cuts = texts.join(picks, ["doc_id", "text_key"], "left").mapInArrow(cut, f"doc_id long, text_key long, text binary, spans {span}, unsure array<struct<seed: long, start: long, bytes: binary>>")
+    asked = texts.groupBy(F.pmod("text_key", F.lit(buckets)).alias("reader"))
+    cuts = asked.cogroup(answers.groupBy("reader")).applyInArrow(cut, f"doc_id long, text_key long, text binary, spans {span}, unsure array<struct<seed: long, start: long, bytes: binary>>")
     cuts = staged(cuts, "repeats")
 
     def compare(batches):
