@@ -45,7 +45,7 @@ class WordTable(dict):
     Beyond the limit the table starts afresh, so memory stays bounded and results don't change.
     """
 
-    def __init__(self, value, limit: int = 400_000):
+    def __init__(self, value, limit: int = 150_000):
         super().__init__()
         self.value, self.limit = value, limit
 

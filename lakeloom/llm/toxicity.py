@@ -107,7 +107,7 @@ def word_counts(labelled: DataFrame, min_docs: int) -> dict[str, tuple[int, int]
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
                 for word in {s for w in set(WORDS.findall((text.as_py() or "").lower())) for s in stems(w)}:
                     seen.setdefault(word, [0, 0])[0 if toxic else 1] += 1
-            if len(seen) > 500_000:
+            if len(seen) > 100_000:
                 yield rows(seen)
                 seen = {}
         yield rows(seen)
