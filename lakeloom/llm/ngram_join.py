@@ -68,10 +68,10 @@ def set_parts(ngrams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the parts of a set, so that two sets of at least ``percent`` similarity share one.
 
     Such sets differ in at most (100 - percent) / percent of the smaller one's size. The
-    number of parts depends on the size class of the smaller set, which is the set's own or the next
-    lower one. There are some more parts than differences, as empty parts don't count."""
+    number of parts depends on the size class of the smaller set, which is the set's own or one of
+    those down to ``percent`` of its size. There are some more parts than differences, as empty parts don't count."""
     n, found = len(ngrams), []
-    for c in {size_class(n), size_class(max(1, -(-n * percent // 100)))}:
+    for c in range(size_class(max(1, -(-n * percent // 100))), size_class(n) + 1):
         differ = int(CLASS_WIDTH ** (c + 1) * (100 - percent) / percent)
         parts = 1 if differ == 0 else differ + 1 + max(14, differ // 10)
         sums = np.zeros(parts, dtype=np.uint64)
