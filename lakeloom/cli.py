@@ -11,22 +11,26 @@ registers an existing Parquet dataset (``--source``) as the history or current l
 With ``--table all`` the whole lake under ``--lake`` is run from the snapshot folder
 ``--snapshots`` (``<table>_source.parquet`` for each table), in mode ``incremental``,
 ``full`` or ``bootstrap``.
+
+With ``--jdbc-url`` and ``--jdbc-table`` the source is read from a database.
 """
 
 from __future__ import annotations
 
 import argparse
 import json
+import os
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.plans.lake import RUN_MODES, run_lake
 from lakeloom.plans.loads import load_full, load_incremental, rebuild, refresh
 from lakeloom.session import build_session
+from lakeloom.sources.extract import read_jdbc_in_ranges
 from lakeloom.sources.layer import Lake, Layer
-from lakeloom.sources.tables import SnapshotFolder, read_table
-from lakeloom.spec import TABLES
+from lakeloom.sources.tables import SnapshotFolder, check_schema, read_table
+from lakeloom.spec import TABLES, TableSpec
 
 MODES = ("full", "seed", "incremental", "rebuild", "refresh", "adopt", "bootstrap")
 
@@ -36,6 +40,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--table", required=True, choices=[*sorted(TABLES), "all"])
     p.add_argument("--mode", required=True, choices=MODES)
     p.add_argument("--source", help="Parquet dataset of the source snapshot (or the dataset to adopt)")
+    p.add_argument("--jdbc-url", help="read the source from this database instead; user and password come from JDBC_USER and JDBC_PASSWORD")
+    p.add_argument("--jdbc-table", help="table to read with --jdbc-url")
+    p.add_argument("--jdbc-ranges", type=int, default=8, help="parallel connections of a database read")
     p.add_argument("--history", help="root folder of the history layer")
     p.add_argument("--current", help="root folder of the current layer")
     p.add_argument("--layer", choices=("history", "current"), default="history", help="layer adopted by --mode adopt")
@@ -45,6 +52,20 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     return p.parse_args(argv)
 
 
+def read_source(spark: SparkSession, args: argparse.Namespace, spec: TableSpec) -> DataFrame:
+    """The source snapshot, from files or a database. Fails if a declared column is missing."""
+    if args.jdbc_url:
+        if not args.jdbc_table:
+            raise SystemExit("--jdbc-url needs --jdbc-table")
+        names = {"user": "JDBC_USER", "password": "JDBC_PASSWORD"}
+        properties = {k: os.environ[v] for k, v in names.items() if v in os.environ}
+        return read_jdbc_in_ranges(spark, args.jdbc_url, args.jdbc_table, spec, args.jdbc_ranges, properties)
+    if not args.source:
+        raise SystemExit(f"--mode {args.mode} needs --source or --jdbc-url")
+    check_schema(spark.read.parquet(args.source), spec)
+    return read_table(spark, args.source, spec)
+
+
 def dispatch(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run the load ``args`` describe and return what was published."""
     if args.table == "all":
@@ -65,7 +86,7 @@ def dispatch(spark: SparkSession, args: argparse.Namespace) -> dict:
         return {"table": spec.name, "mode": args.mode, "layer": args.layer, "version": version}
     if args.mode in ("full", "seed", "incremental"):
         history = Layer(spark, need("history"), spec)
-        source = read_table(spark, need("source"), spec)
+        source = read_source(spark, args, spec)
         if args.mode == "incremental":
             version = load_incremental(source, history)
         else:
@@ -82,6 +103,8 @@ def dispatch_lake(spark: SparkSession, args: argparse.Namespace) -> dict:
     if args.mode not in RUN_MODES or not args.snapshots or not args.lake:
         raise SystemExit(f"--table all needs --snapshots, --lake and a mode in {RUN_MODES}")
     snapshots = SnapshotFolder(spark, args.snapshots)
+    for name, spec in TABLES.items():
+        check_schema(snapshots.raw(f"{name}_source"), spec)
     sources = {name: snapshots.table(spec, "source") for name, spec in TABLES.items()}
     counts = run_lake(Lake(spark, args.lake), sources, args.mode)
     rows = {f"{r.table_name}_{r.layer}": r.row_count for r in counts.collect()}

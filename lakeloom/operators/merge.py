@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.errors import MergeConflictError
 from lakeloom.functions.columns import all_not_null
-from lakeloom.session import job_description
+from lakeloom.session import checkpoint_dir, job_description
 
 _S = "__src_"
 _HIT = "__src_matched"
@@ -79,9 +79,8 @@ def upsert(
     update = maps.update if maps.update is not None else {c: c for c in columns if c not in keys}
     insert = maps.insert if maps.insert is not None else {c: c for c in columns}
 
-    # The source is shuffled by key for each join. Both shuffles are left to the planner (no
-    # explicit repartition), which keeps adaptive skew splitting available: a new key with
-    # very many tied rows is split on the anti join's streamed side.
+    # The source is shuffled by key for each join. Adaptive execution splits a key with very many
+    # rows only if both inputs come straight from a shuffle, so the distinct keys are checkpointed.
     src = source.select(*[F.col(c).alias(_S + c) for c in source.columns], F.lit(True).alias(_HIT))
     src_keys = [_S + k for k in keys]
 
@@ -102,6 +101,8 @@ def upsert(
 
     if when_not_matched:
         target_keys = target.select(*[F.col(k).alias(_S + k) for k in keys]).where(all_not_null(*src_keys)).distinct()
+        checkpoint_dir(target.sparkSession)
+        target_keys = target_keys.checkpoint()
         fresh = src.join(target_keys, on=src_keys, how="left_anti")
         inserted = fresh.select(
             *[

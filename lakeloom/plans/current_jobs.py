@@ -78,10 +78,12 @@ def refresh_repeatedly(history: DataFrame, current, runs: int) -> RefreshReport:
 
 
 def current_refresh_rerun(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the address current layer twice from the same history."""
+    """Refresh the address current layer twice from the same history. How each run went is written to
+    ``reports/refresh_runs`` of the lake."""
     run = JobRun(spark, folder, "address-current-refresh-rerun")
     current = run.adopt(ADDRESS, "current")
-    refresh_repeatedly(run.given(ADDRESS, "history"), current, runs=2)
+    report = refresh_repeatedly(run.given(ADDRESS, "history"), current, runs=2)
+    spark.createDataFrame(list(report), "run int, outcome string").coalesce(1).write.json(f"{run.lake.root}/reports/refresh_runs")
     return current.read()
 
 

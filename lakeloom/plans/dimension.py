@@ -20,19 +20,10 @@ from lakeloom.spec import (
     TableSpec,
 )
 
-# A lookup is broadcast only after its row count is checked against this bound; a larger one is
-# joined like any other table.
-LOOKUP_BROADCAST_ROWS = 100_000
-
 # Reference time of the age report.
 AGE_REFERENCE = (2027, 1, 1)
 
 
-def lookup_side(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 DIMENSION = TableSpec(
     name="customer_address_dimension",
     keys=("customerid", "addressid"),
@@ -67,9 +58,9 @@ def build_dimension(links: DataFrame, customers: DataFrame, addresses: DataFrame
     """Inner joins of links with customers and addresses, then names from the lookups."""
     c = customers.select("customerid", "accountnumber", "customertype", "territoryid")
     a = addresses.select("addressid", "addressline1", "addressline2", "city", "stateprovinceid", "postalcode")
-    t = lookup_side(types.select("addresstypeid", F.col("name").alias("address_type")))
-    sp = lookup_side(states.select("stateprovinceid", F.col("name").alias("state_name")))
-    st = lookup_side(territories.select("territoryid", F.col("name").alias("territory_name")))
+    t = types.select("addresstypeid", F.col("name").alias("address_type"))
+    sp = states.select("stateprovinceid", F.col("name").alias("state_name"))
+    st = territories.select("territoryid", F.col("name").alias("territory_name"))
     joined = (
         links.select("customerid", "addressid", "addresstypeid")
         .join(c, on="customerid", how="inner")
@@ -104,7 +95,7 @@ def current_addresses_by_state(spark: SparkSession, folder: str) -> DataFrame:
     counts = s.table(ADDRESS, "current").groupBy("stateprovinceid").agg(
         F.countDistinct("addressid").alias("address_count"), F.count(F.lit(1)).alias("row_count")
     )
-    names = lookup_side(s.lookup("state_province", STATE_PROVINCE).select("stateprovinceid", F.col("name").alias("state_name")))
+    names = s.lookup("state_province", STATE_PROVINCE).select("stateprovinceid", F.col("name").alias("state_name"))
     return counts.join(names, on="stateprovinceid", how="left").select("stateprovinceid", "state_name", "address_count", "row_count")
 
 
@@ -127,7 +118,7 @@ def current_customers_by_territory(spark: SparkSession, folder: str) -> DataFram
         F.count(F.when(has_id & (F.col("__s") == 1), 1)).alias("stores"),
         F.count(F.when(has_id & (F.col("__i") == 1), 1)).alias("individuals"),
     )
-    names = lookup_side(s.lookup("sales_territory", SALES_TERRITORY).select("territoryid", F.col("name").alias("territory_name")))
+    names = s.lookup("sales_territory", SALES_TERRITORY).select("territoryid", F.col("name").alias("territory_name"))
     return counts.join(names, on="territoryid", how="left").select(
         "territoryid", "territory_name", "customers", "stores", "individuals"
     )

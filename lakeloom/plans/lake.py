@@ -9,15 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.plans.context import JobRun
-from lakeloom.plans.loads import check_refresh_after_load, load_full, load_incremental, rebuild, refresh
+from lakeloom.plans.loads import load_full, rebuild, stage_incremental, stage_refresh
 from lakeloom.sources.layer import Lake
 from lakeloom.spec import TABLES
 
-# First-run policy of the runbook: customers get a full load; addresses and links are seeded
-# with a few rows so that the incremental catch-up has a backlog to process.
-BOOTSTRAP_SEED = {"customer": None, "address": 10, "customeraddress": 10}
-
-
 def for_each_table(work) -> dict:
     """Run ``work(name, spec)`` for every table at once, one thread per table.
 
@@ -46,33 +41,34 @@ def layer_counts(lake: Lake) -> DataFrame:
 def incremental_run(lake: Lake, sources: dict[str, DataFrame]) -> DataFrame:
     """For each table: incremental history load, then refresh of current from the new history.
 
-    Every table's refresh is checked for ambiguous keys before anything is written, so a run
-    that has to fail leaves all six layers as they were (a partial run would otherwise append
-    the never-matching rows again when it is rerun).
+    All rows are written before any are published, so a run that has to fail (say, on ambiguous
+    keys in one table) leaves all six layers as they were.
     """
-    checked = for_each_table(
-        lambda name, spec: check_refresh_after_load(sources[name], lake.history(spec), lake.current(spec))
-    )
 
-    def load_then_refresh(name, spec):
-        history = lake.history(spec)
-        load_incremental(sources[name], history)
-        refresh(history.read(), lake.current(spec), checked_at=checked[name])
+    def stage(name, spec):
+        loaded = stage_incremental(sources[name], lake.history(spec))
+        return loaded, stage_refresh(loaded.rows(), lake.current(spec))
 
-    for_each_table(load_then_refresh)
+    for commits in for_each_table(stage).values():
+        for commit in commits:
+            commit.publish()
     return layer_counts(lake)
 
 
-def full_reload(lake: Lake, sources: dict[str, DataFrame], seed: dict[str, int | None] | None = None,
-                catch_up: bool = False) -> DataFrame:
-    """For each table: full (or seeded) history load, optionally an incremental catch-up from the
-    same source, then a rebuild of current."""
+def full_reload(lake: Lake, sources: dict[str, DataFrame], seed: dict[str, int] | None = None) -> DataFrame:
+    """For each table: full history load, then a rebuild of current.
+
+    Tables named in ``seed`` start with that many rows and catch up with the rest of the source in a
+    second load. It adds exactly the rows that the seed left out, ties and NULL versions
+    included, so history equals the source either way.
+    """
 
     def load_then_rebuild(name, spec):
         history = lake.history(spec)
-        load_full(sources[name], history, limit=(seed or {}).get(name))
-        if catch_up:
-            load_incremental(sources[name], history)
+        limit = (seed or {}).get(name)
+        load_full(sources[name], history, limit=limit)
+        if limit is not None:
+            history.append(sources[name].select(*spec.columns).exceptAll(history.read()), {"job": "catch-up", "table": name})
         rebuild(history.read(), lake.current(spec))
 
     for_each_table(load_then_rebuild)
@@ -82,15 +78,16 @@ def full_reload(lake: Lake, sources: dict[str, DataFrame], seed: dict[str, int |
 RUN_MODES = ("incremental", "full", "bootstrap")
 
 
-def run_lake(lake: Lake, sources: dict[str, DataFrame], mode: str) -> DataFrame:
+def run_lake(lake: Lake, sources: dict[str, DataFrame], mode: str, seed: dict[str, int] | None = None) -> DataFrame:
     """Take every table through both layers: ``incremental`` (the nightly run), ``full`` (full
-    loads and rebuilds) or ``bootstrap`` (the first run: seed or full load, catch-up, rebuild)."""
+    loads and rebuilds) or ``bootstrap`` (the first run: as ``full``, but tables named in ``seed``
+    load that many rows first and the rest in a catch-up)."""
     if mode == "incremental":
         return incremental_run(lake, sources)
     if mode == "full":
         return full_reload(lake, sources)
     if mode == "bootstrap":
-        return full_reload(lake, sources, seed=BOOTSTRAP_SEED, catch_up=True)
+        return full_reload(lake, sources, seed)
     raise ValueError(f"unknown mode {mode!r}; expected one of {RUN_MODES}")
 
 
@@ -114,6 +111,6 @@ def lake_full_reload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lake_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
-    """First run: seed or full history loads, incremental catch-up from the source, rebuild."""
+    """First run: full history loads from the source, then rebuilds of current."""
     run = JobRun(spark, folder, "lake-bootstrap")
     return run_lake(run.lake, _sources(run), "bootstrap")

@@ -76,21 +76,19 @@ def stage_merge(
     when_matched: bool = True,
     when_not_matched: bool = True,
     job: str = "merge",
-    checked_at: int | None = None,
 ) -> PendingCommit:
     """Upsert ``source`` into the current layer and stage the merged layer.
 
     Fails with :class:`MergeConflictError` before writing if a target row matches several
     source rows. The source is read by the check and by both joins of the merge, so it is
-    persisted for the duration of the job. ``checked_at`` names a current version the caller
-    has already checked against this source; the check is then not repeated.
+    persisted for the duration of the job.
     """
     spec = current.spec
     base = current.require().latest_version()
     target = current.read(base)
     src = source.select(*spec.columns).persist()
     try:
-        if when_matched and checked_at != base:
+        if when_matched:
             check_no_conflicts(target, src, spec.keys, what=f"{job} of {spec.name}")
         merged = upsert(target, src, spec.keys, maps, when_matched, when_not_matched)
         return current.stage(merged, "replace", _info(job, spec), base_version=base)
@@ -98,27 +96,15 @@ def stage_merge(
         src.unpersist()
 
 
-def stage_refresh(history: DataFrame, current: Layer, checked_at: int | None = None) -> PendingCommit:
+def stage_refresh(history: DataFrame, current: Layer) -> PendingCommit:
     spec = current.spec
     newest = latest(history.select(*spec.columns), spec.keys, spec.version)
-    return stage_merge(newest, current, job="refresh", checked_at=checked_at)
+    return stage_merge(newest, current, job="refresh")
 
 
-def refresh(history: DataFrame, current: Layer, checked_at: int | None = None) -> int:
+def refresh(history: DataFrame, current: Layer) -> int:
     """Upsert the latest rows of ``history`` into the current layer; fails if it is missing."""
-    return stage_refresh(history, current, checked_at).publish()
-
-
-def check_refresh_after_load(source: DataFrame, history: Layer, current: Layer) -> int:
-    """Fail now if refreshing ``current`` after an incremental load of ``source`` would meet a
-    current row matched by several latest rows. Nothing is written. Returns the current version
-    that was checked."""
-    spec = history.spec
-    existing = history.require().read(history.latest_version())
-    after = existing.unionByName(new_versions(source.select(*spec.columns), existing, spec.keys, spec.version))
-    base = current.require().latest_version()
-    check_no_conflicts(current.read(base), latest(after, spec.keys, spec.version), spec.keys, what=f"refresh of {spec.name}")
-    return base
+    return stage_refresh(history, current).publish()
 
 
 def merge(source: DataFrame, current: Layer, maps: MergeMaps = MergeMaps(), **kw) -> int:
@@ -127,7 +113,6 @@ def merge(source: DataFrame, current: Layer, maps: MergeMaps = MergeMaps(), **kw
 
 __all__ = [
     "MergeConflictError",
-    "check_refresh_after_load",
     "load_full",
     "load_incremental",
     "merge",

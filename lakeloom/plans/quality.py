@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from lakeloom.functions.columns import any_null
 from lakeloom.plans.context import JobRun
+from lakeloom.session import checkpoint_dir
 from lakeloom.sources.tables import SnapshotFolder, check_schema
 from lakeloom.spec import ADDRESS, CUSTOMER, CUSTOMERADDRESS, TableSpec
 
@@ -56,11 +57,16 @@ def customeraddress_source_quarantine(spark: SparkSession, folder: str) -> DataF
 
 
 def customeraddress_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    """Current links whose customer or address is missing from the current layers."""
+    """Current links whose customer or address is missing from the current layers.
+
+    The distinct ids are checkpointed first: adaptive execution can then split a customer with very many
+    links, which it does only when both inputs of a join come straight from a shuffle.
+    """
+    checkpoint_dir(spark)
     s = SnapshotFolder(spark, folder)
     links = s.table(CUSTOMERADDRESS, "current")
-    customers = s.table(CUSTOMER, "current").select("customerid").where(F.col("customerid").isNotNull()).distinct()
-    addresses = s.table(ADDRESS, "current").select("addressid").where(F.col("addressid").isNotNull()).distinct()
+    customers = s.table(CUSTOMER, "current").select("customerid").where(F.col("customerid").isNotNull()).distinct().checkpoint()
+    addresses = s.table(ADDRESS, "current").select("addressid").where(F.col("addressid").isNotNull()).distinct().checkpoint()
     flagged = (
         links.join(customers.withColumn("__has_customer", F.lit(True)), on="customerid", how="left")
         .join(addresses.withColumn("__has_address", F.lit(True)), on="addressid", how="left")

@@ -417,7 +417,7 @@ ADDRESS_VERSIONS_PER_HOUR = """
 SELECT 'address' AS table_name,
        date_trunc('hour', timezone('UTC', modifieddate)) AS window_start,
        date_trunc('hour', timezone('UTC', modifieddate)) + INTERVAL 1 HOUR AS window_end,
-       count(*) AS new_versions
+       count(*) AS new_versions, 0 AS late_versions
 FROM address_history WHERE modifieddate IS NOT NULL GROUP BY 2, 3"""
 CUSTOMER_CURRENT_AFTER_LOAD_AND_REFRESH = merged(
     CUSTOMER, table(CUSTOMER, "current"),
@@ -429,28 +429,11 @@ def seed_rows(spec: TableSpec, n: int = 10) -> str:
     return f"SELECT {', '.join(spec.columns)} FROM {spec.name}_source ORDER BY {order} LIMIT {n}"
 
 
-def seeded_then_caught_up(spec: TableSpec, n: int | None) -> str:
-    """History after a seed (or, with ``n`` None, a full load) and an incremental catch-up from
-    the same source; after a full load the catch-up appends only the never-matching rows."""
-    first = table(spec, "source") if n is None else seed_rows(spec, n)
-    k = list(spec.keys) + [spec.version]
-    return (
-        f"SELECT * FROM ({first}) seed UNION ALL "
-        f"SELECT {_cols('s', spec.columns)} FROM {spec.name}_source s WHERE NOT EXISTS "
-        f"(SELECT 1 FROM ({first}) h WHERE {_eq('h', 's', k)})"
-    )
-
-
 ADDRESS_SEED_ROWS = seed_rows(ADDRESS)
 CUSTOMERADDRESS_SEED_ROWS = seed_rows(CUSTOMERADDRESS)
-LAKE_BOOTSTRAP_COUNTS = layer_counts_after(
-    {
-        name: (seeded_then_caught_up(spec, n), latest_rows(spec, f"SELECT * FROM ({seeded_then_caught_up(spec, n)}) hh"))
-        for (name, spec), n in zip(TABLES.items(), (None, 10, 10))
-    }
-)
 LAKE_INCREMENTAL_RUN_COUNTS = _lake_incremental_counts()
 LAKE_FULL_RELOAD_COUNTS = _lake_full_counts()
+LAKE_BOOTSTRAP_COUNTS = LAKE_FULL_RELOAD_COUNTS
 CUSTOMER_SOURCE_ROWS = table(CUSTOMER, "source")
 ADDRESS_HISTORY_ROWS = table(ADDRESS, "history")
 CUSTOMER_CURRENT_ROWS = table(CUSTOMER, "current")

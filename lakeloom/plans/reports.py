@@ -85,6 +85,12 @@ def address_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------- source against history
+def same_versions(history: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of history whose (key, version) is among ``rows``: all that a comparison needs."""
+    pair = [*spec.keys, spec.version]
+    return history.join(rows.select(*pair).distinct(), pair, "left_semi").select(*spec.columns)
+
+
 def source_diff(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Per key: new, deleted, unknown, newer, older, unchanged or same_version_edit."""
     s = _snap(spark, folder)
@@ -92,9 +98,8 @@ def source_diff(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     keys, v = list(spec.keys), spec.version
     s_keys = src.where(all_not_null(*keys)).groupBy(*keys).agg(F.max(v).alias("__smax")).withColumn("__in_s", F.lit(True))
     h_keys = hist.where(all_not_null(*keys)).groupBy(*keys).agg(F.max(v).alias("__hmax")).withColumn("__in_h", F.lit(True))
-    edited = (
-        without_equal_row(latest(src, keys, v), hist).select(*keys).distinct().withColumn("__edit", F.lit(True))
-    )
+    newest = latest(src, keys, v)
+    edited = without_equal_row(newest, same_versions(hist, newest, spec)).select(*keys).distinct().withColumn("__edit", F.lit(True))
     both = s_keys.join(h_keys, on=keys, how="full").join(edited, on=keys, how="left")
     smax, hmax = F.col("__smax"), F.col("__hmax")
     change = (
@@ -126,7 +131,7 @@ def source_same_version_edits(spark: SparkSession, folder: str, spec: TableSpec
     s = _snap(spark, folder)
     src, hist = s.table(spec, "source"), s.table(spec, "history")
     candidates = known_versions(src.where(all_not_null(*spec.keys, spec.version)), hist, spec.keys, spec.version)
-    return without_equal_row(candidates, hist)
+    return without_equal_row(candidates, same_versions(hist, candidates, spec))
 
 
 def source_backdated_versions(spark: SparkSession, folder: str, spec: TableSpec = CUSTOMER) -> DataFrame:
@@ -371,11 +376,13 @@ def refresh_moves(spark: SparkSession, folder: str, spec: TableSpec = ADDRESS) -
     """Current rows a refresh would move to another partition, counted per pair of values."""
     s = _snap(spark, folder)
     keys, p = list(spec.keys), spec.partition_by
-    summary = _latest_summary(latest(s.table(spec, "history"), keys, spec.version), spec).where(F.col("__s_rows") == 1)
-    cur = s.table(spec, "current")
+    narrow = s.table(spec, "history").select(*keys, spec.version, p)
+    summary = latest(narrow, keys, spec.version).groupBy(*keys).agg(F.count(F.lit(1)).alias("__s_rows"), F.min(p).alias("__s_to"))
+    summary = summary.where(F.col("__s_rows") == 1)
+    cur = s.table(spec, "current").select(*keys, p)
     return (
         cur.join(summary, on=keys, how="inner")
-        .select(F.col(p).alias(f"from_{p}"), F.col("__s_row")[p].alias(f"to_{p}"))
+        .select(F.col(p).alias(f"from_{p}"), F.col("__s_to").alias(f"to_{p}"))
         .where(~F.col(f"from_{p}").eqNullSafe(F.col(f"to_{p}")))
         .groupBy(f"from_{p}", f"to_{p}")
         .agg(F.count(F.lit(1)).alias("row_count"))

@@ -13,13 +13,16 @@ from lakeloom.streaming.history_append import start_history_append
 from lakeloom.streaming.hourly import HOURLY_COUNTS, start_hourly_counts
 
 
-def read_stream(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int = 1) -> DataFrame:
-    """Read a Parquet dataset as a stream of its files (new files become new micro-batches).
+def read_stream(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
+    """Read a Parquet dataset as a stream of its files. A micro-batch takes all new files, or at most
+    ``files_per_batch`` of them.
 
     A file stream watches a folder; a dataset that is a single file is watched through its
     folder with a filter on its name.
     """
-    reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(spec.schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if FileSystem(spark, path).is_file(path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Checkpoints that no live DataFrame refers to are removed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Shuffle and scan partitions of a few hundred MB: adaptive execution coalesces the many
     # shuffle partitions a large cluster is configured with down to this size, and splits
     # skewed ones (for example a hot key's versions) into pieces of it.
@@ -55,6 +57,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     existing = spark.sparkContext.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="run-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

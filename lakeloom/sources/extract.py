@@ -7,11 +7,7 @@ takes everything from its start upwards, so bounds only shape the split and neve
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeloom.sources.tables import read_table
 from lakeloom.spec import TableSpec
@@ -30,12 +26,6 @@ def key_range_predicates(column: str, lower: int, upper: int, ranges: int) -> li
     return preds
 
 
-def extract_in_ranges(read_range: Callable[[str], DataFrame], column: str, lower: int, upper: int, ranges: int) -> DataFrame:
-    """Union of one read per key range; ``read_range`` takes a predicate and reads those rows."""
-    parts = [read_range(p) for p in key_range_predicates(column, lower, upper, ranges)]
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
 def jdbc_custom_schema(spec: TableSpec) -> str:
     """``customSchema`` option for a JDBC read with the declared types."""
     return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in spec.schema.fields)
@@ -67,13 +57,5 @@ def read_jdbc_in_ranges(
 
 
 def extract_file_table_in_ranges(spark: SparkSession, path: str, spec: TableSpec, ranges: int) -> DataFrame:
-    """The same key-range split over a table stored as files, each range read with its filter
-    pushed into the scan."""
-    column = spec.keys[0]
-    base = read_table(spark, path, spec)
-    bounds = base.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if bounds["lo"] is None:
-        return base
-    return extract_in_ranges(
-        lambda pred: read_table(spark, path, spec).where(pred), column, int(bounds["lo"]), int(bounds["hi"]) + 1, ranges
-    )
+    """A table stored as files, in ``ranges`` partitions split on its first key column."""
+    return read_table(spark, path, spec).repartitionByRange(ranges, spec.keys[0])

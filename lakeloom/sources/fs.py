@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +16,7 @@ class FileSystem:
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self._gateway = spark.sparkContext._gateway
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._root_path = self._jvm.org.apache.hadoop.fs.Path(root)
@@ -49,21 +53,28 @@ class FileSystem:
         """Write ``text`` to a new file at ``p``; False if ``p`` already exists.
 
         The text goes to a hidden temporary file first and is renamed into place, so a reader
-        never sees a half-written file.
+        never sees a half-written file. Every writer has a temporary file of its own, and the
+        rename refuses to replace a file that another one has published.
         """
         target = self.path(p)
         if self._fs.exists(target):
             return False
-        tmp = self.path(f"{target.getParent().toString()}/.{target.getName()}.tmp")
-        out = self._fs.create(tmp, True)
+        tmp = self.path(f"{target.getParent().toString()}/.{target.getName()}.{uuid.uuid4().hex}.tmp")
+        out = self._fs.create(tmp, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if self._fs.exists(target):
+        files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        no_options = self._gateway.new_array(getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename"), 0)
+        try:
+            files.rename(tmp, target, no_options)
+        except Py4JJavaError as error:
             self._fs.delete(tmp, False)
-            return False
-        return bool(self._fs.rename(tmp, target))
+            if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+                return False
+            raise
+        return True
 
     def delete_own(self, p: str) -> None:
         """Remove a folder this process created in the same run (an unpublished segment)."""

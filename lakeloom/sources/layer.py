@@ -53,6 +53,11 @@ class PendingCommit:
     info: dict = field(default_factory=dict)
     base_version: int | None = None
 
+    def rows(self) -> DataFrame:
+        """The layer's rows as they will be once this commit is published."""
+        kept = self.layer.segments(self.base_version) if self.op == "append" else []
+        return self.layer._read_segments(kept + self.segments)
+
     def publish(self) -> int:
         return self.layer.commit(self.op, self.segments, self.info, expect_base=self.base_version)
 

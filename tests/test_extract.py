@@ -7,7 +7,10 @@ import collections
 import pytest
 from pyspark.sql import readwriter
 
-from lakeloom.sources.extract import jdbc_custom_schema, read_jdbc_in_ranges
+from lakeloom.cli import main
+from lakeloom.errors import SchemaMismatchError
+from lakeloom.sources.extract import extract_file_table_in_ranges, jdbc_custom_schema, read_jdbc_in_ranges
+from lakeloom.sources.layer import Layer
 from lakeloom.sources.tables import read_table
 from lakeloom.spec import CUSTOMER
 from tests.conftest import spark_rows
@@ -55,3 +58,30 @@ def test_custom_schema_names_declared_types():
     assert jdbc_custom_schema(CUSTOMER) == (
         "customerid BIGINT, territoryid INT, accountnumber STRING, customertype STRING, rowguid BINARY, modifieddate TIMESTAMP"
     )
+
+
+def test_command_line_loads_from_a_database(spark, fake_database, tmp_path, monkeypatch):
+    table, calls = fake_database
+    monkeypatch.setenv("JDBC_USER", "reader")
+    monkeypatch.setenv("JDBC_PASSWORD", "made-up for the test")
+    args = ["--table", "customer", "--jdbc-url", "jdbc:example://db/sales", "--jdbc-table", "customer", "--history", str(tmp_path / "h")]
+    main([*args, "--mode", "full"], spark=spark)
+    history = Layer(spark, str(tmp_path / "h"), CUSTOMER)
+    assert collections.Counter(spark_rows(history.read())) == collections.Counter(spark_rows(table))
+    assert calls[-1]["properties"]["user"] == "reader" and "password" in calls[-1]["properties"]
+    main([*args, "--mode", "incremental"], spark=spark)
+    unmatched = table.where("customerid is null or modifieddate is null").count()
+    assert history.read().count() == table.count() + unmatched
+
+
+def test_command_line_rejects_a_source_without_a_declared_column(spark, sf_small, tmp_path):
+    read_table(spark, f"{sf_small}/customer_source.parquet", CUSTOMER).drop("customertype").write.parquet(str(tmp_path / "s"))
+    with pytest.raises(SchemaMismatchError, match="customertype"):
+        main(["--table", "customer", "--mode", "full", "--source", str(tmp_path / "s"), "--history", str(tmp_path / "h")], spark=spark)
+
+
+def test_file_extract_scans_once(spark, sf_small):
+    path = f"{sf_small}/customer_source.parquet"
+    got = extract_file_table_in_ranges(spark, path, CUSTOMER, 5)
+    assert got._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert collections.Counter(spark_rows(got)) == collections.Counter(spark_rows(read_table(spark, path, CUSTOMER)))

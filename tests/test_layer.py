@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeloom.errors import CommitConflictError
+from lakeloom.plans.current_jobs import refresh_repeatedly
+from lakeloom.sources.fs import FileSystem
 from lakeloom.sources.layer import Layer
 from lakeloom.spec import CUSTOMER
 from tests.rows import KV, as_set, frame
@@ -67,3 +71,33 @@ def test_adopted_dataset_is_read_in_place(spark):
     layer.adopt(path)
     layer.append(frame(spark, [(2, 1, "b", 4)]))
     assert as_set(layer.read()) == [(1, 1, "a", 3), (2, 1, "b", 4)]
+
+
+def test_interleaved_writers_publish_one_entry(spark, tmp_path):
+    fs = FileSystem(spark, str(tmp_path))
+    target = str(tmp_path / "00000001.json")
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda k: fs.create_exclusive(target, f"writer {k}"), range(8)))
+    assert sum(won) == 1
+    assert fs.read_text(target) == f"writer {won.index(True)}"
+    assert [n for n in fs.list_names(str(tmp_path)) if n.endswith(".tmp")] == []
+
+
+def test_a_load_that_fails_while_writing_can_be_run_again(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path), KV)
+    layer.replace(frame(spark, [(1, 1, "a")]))
+    rows = frame(spark, [(k, 1, "b") for k in range(2, 40)]).repartition(8)
+    broken = rows.withColumn("p", F.when(F.col("k") == 30, F.raise_error(F.lit("stopped"))).otherwise(F.col("p")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        layer.append(broken)
+    assert layer.read().count() == 1
+    layer.append(rows)
+    assert layer.read().count() == 39
+
+
+def test_second_refresh_reports_ambiguous_keys(spark, tmp_path):
+    current = Layer(spark, str(tmp_path), KV)
+    current.replace(frame(spark, [(1, 1, "a")]))
+    report = refresh_repeatedly(frame(spark, [(2, 1, "b"), (2, 1, "c")]), current, runs=2)
+    assert report[0] == (1, "ok") and report[1][0] == 2 and "several source rows" in report[1][1]
+    assert current.read().count() == 3

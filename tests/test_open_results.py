@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import collections
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.cli import main
 from lakeloom.errors import MergeConflictError
 from lakeloom.sources.layer import Layer
 from lakeloom.plans import dimension, history_jobs, lake, misc_jobs, reports
-from lakeloom.spec import ADDRESS, CUSTOMER, CUSTOMERADDRESS
+from lakeloom.plans.context import JobRun
+from lakeloom.spec import ADDRESS, CUSTOMER, CUSTOMERADDRESS, TABLES
 from lakeloom.sources.tables import SnapshotFolder
 from tests.conftest import spark_rows
 
@@ -50,11 +52,13 @@ def test_median_age_rank_within_one_percent(spark, odd):
         assert below - 0.01 * n - 1 <= target <= at_or_below + 0.01 * n + 1
 
 
-def test_bootstrap_catches_up_the_whole_source(spark, sf_small):
-    counts = {(r.table_name, r.layer): r.row_count for r in lake.lake_bootstrap(spark, sf_small).collect()}
-    full = {(r.table_name, r.layer): r.row_count for r in lake.lake_full_reload(spark, sf_small).collect()}
-    assert counts[("customer", "history")] == full[("customer", "history")]
-    assert set(counts) == set(full)
+@pytest.mark.parametrize("seed", [None, {"address": 10, "customer": 3, "customeraddress": 10}])
+def test_first_run_loads_the_whole_source(spark, odd, seed):
+    run = JobRun(spark, odd, "first-run")
+    lake.run_lake(run.lake, {name: run.source(spec) for name, spec in TABLES.items()}, "bootstrap", seed)
+    for spec in TABLES.values():
+        source, history = run.source(spec), run.lake.history(spec).read()
+        assert source.exceptAll(history).count() == history.exceptAll(source).count() == 0
 
 
 def test_entry_point_runs_each_mode(spark, sf_small, tmp_path):

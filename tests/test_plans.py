@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from lakeloom.operators.merge import upsert
 from lakeloom.operators.versions import latest, new_versions
 from lakeloom.plans import current_jobs, dimension, reports
 from lakeloom.sources.tables import SnapshotFolder
 from lakeloom.spec import ADDRESS, CUSTOMER
+from tests.rows import frame
 
 
 def plan_text(df) -> str:
@@ -73,3 +75,24 @@ def test_upsert_uses_no_full_outer_join(spark, sf_small):
         lambda: upsert(s.table(ADDRESS, "current"), latest(s.table(ADDRESS, "history"), ADDRESS.keys, ADDRESS.version), ADDRESS.keys),
     )
     assert "FullOuter" not in physical and "LeftOuter" in physical and "LeftAnti" in physical
+
+
+def test_a_key_with_very_many_new_rows_is_split(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(0, 60_000, 1, 8).selectExpr("cast(if(id % 2 = 0, -1, id) as int) k", "cast(id as int) v", "cast(id as string) p", "0 g")
+        merged = upsert(frame(spark, [(k, 0, "x") for k in range(200)]), rows, ["k"], when_matched=False)
+        merged.collect()
+        assert "skew=true" in merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -5,7 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from lakeloom.plans.stream_jobs import read_stream
 from lakeloom.sources.layer import Layer
+from lakeloom.sources.tables import read_table
+from lakeloom.spec import ADDRESS
 from lakeloom.streaming.current_upsert import start_current_upsert
 from lakeloom.streaming.history_append import start_history_append
 from lakeloom.streaming.hourly import HOURLY_COUNTS, start_hourly_counts
@@ -67,25 +73,30 @@ def test_hourly_counts(spark):
     assert got == [(10, 2), (11, 1)]
 
 
-def test_hourly_counts_drop_rows_behind_the_watermark(spark):
+@pytest.mark.parametrize("files", [1, 4])
+def test_hourly_counts_hold_every_version_however_files_are_split(spark, sf_small, files):
     work = tempfile.mkdtemp(prefix="run-")
-    inbox = os.path.join(work, "inbox")
-    first = spark.createDataFrame([(1, "2024-01-05 10:00:00"), (2, "2024-01-01 10:30:00")], "k long, ts string")
-    second = spark.createDataFrame([(4, "2024-01-05 10:20:00")], "k long, ts string")
-    late = spark.createDataFrame([(3, "2024-01-01 10:40:00")], "k long, ts string")
-    # Late rows are judged against the watermark of the batch before, so the late row comes two
-    # batches after the one that moved the watermark to 2024-01-04.
-    for i, rows in enumerate([first, second, late]):
-        rows.selectExpr("k", "to_timestamp(ts) AS ts").coalesce(1).write.parquet(os.path.join(inbox, f"b{i}"))
-    schema = "k long, ts timestamp"
-    counts = Layer(spark, os.path.join(work, "counts"), HOURLY_COUNTS, partition_by=None)
-    stream = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(inbox)
-    )
-    start_hourly_counts(stream, "ts", "t", counts, os.path.join(work, "checkpoint"), delay="1 day").awaitTermination()
-    got = sorted((r.window_start.day, r.window_start.hour, r.new_versions) for r in counts.read().collect())
-    # The third file's 2024-01-01 row arrives after the stream has seen 2024-01-05: too late.
-    assert got == [(1, 10, 1), (5, 10, 2)]
+    rows = read_table(spark, f"{sf_small}/address_history.parquet", ADDRESS)
+    rows.orderBy(F.xxhash64("addressid", "modifieddate")).repartition(files).write.parquet(f"{work}/inbox")
+    counts = Layer(spark, f"{work}/counts", HOURLY_COUNTS, partition_by=None)
+    stream = read_stream(spark, f"{work}/inbox", ADDRESS, files_per_batch=1)
+    start_hourly_counts(stream, "modifieddate", "address", counts, f"{work}/checkpoint").awaitTermination()
+    assert len(counts.versions()) == files
+    got = {r["window_start"]: r["new_versions"] for r in counts.read().collect()}
+    hours = rows.where("modifieddate is not null").groupBy(F.date_trunc("hour", "modifieddate").alias("h")).count()
+    assert got == {r["h"]: r["count"] for r in hours.collect()}
+    late = counts.read().agg(F.sum("late_versions")).first()[0]
+    assert (late > 0) == (files > 1)
+
+
+def test_layer_rewrites_do_not_follow_the_number_of_files(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    current = Layer(spark, f"{work}/current", KV)
+    current.replace(frame(spark, [(1, 1, "a")]))
+    frame(spark, [(k, 2, "b") for k in range(12)]).repartition(6).write.parquet(f"{work}/inbox")
+    start_current_upsert(read_stream(spark, f"{work}/inbox", KV), current, f"{work}/checkpoint").awaitTermination()
+    assert len(current.versions()) == 2
+    assert current.read().count() == 12
 
 
 def test_current_upsert_batch_replayed_after_a_crash_between_its_two_commits(spark):
