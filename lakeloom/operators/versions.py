@@ -36,6 +36,13 @@ def latest_distinct(df: DataFrame, keys: list[str] | tuple[str, ...], version: s
     return latest(df.distinct(), keys, version)
 
 
+def settle_ties(rows: DataFrame, keys: list[str] | tuple[str, ...], tie_break: str) -> DataFrame:
+    """Of each key's rows those with the greatest ``tie_break``; NULL is the smallest, and bytes
+    compare as unsigned numbers from the left."""
+    best = rows.groupBy(*keys).agg(F.max(F.struct(tie_break)).alias("__best"))
+    return rows.join(best, list(keys)).where(F.col(tie_break).eqNullSafe(F.col("__best")[tie_break])).select(*rows.columns)
+
+
 def as_of(df: DataFrame, keys: list[str] | tuple[str, ...], version: str, at: Column) -> DataFrame:
     """The latest rows among versions at or before ``at``: the table as it stood then."""
     return latest(df.where(F.col(version) <= at), keys, version)

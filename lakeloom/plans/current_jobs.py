@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.errors import MergeConflictError
 from lakeloom.operators.merge import MergeMaps
-from lakeloom.operators.versions import latest_distinct
+from lakeloom.operators.versions import latest_distinct, settle_ties
 from lakeloom.plans.context import JobRun
 from lakeloom.plans.loads import merge, rebuild, refresh
 from lakeloom.spec import ADDRESS, CUSTOMER, CUSTOMERADDRESS, TableSpec
@@ -56,6 +56,19 @@ def customeraddress_current_refresh(spark: SparkSession, folder: str) -> DataFra
     return current_refresh(spark, folder, CUSTOMERADDRESS)
 
 
+def current_refresh_dedup_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the address current layer; of rows tied at a key's newest version the one with the greatest
+    ``rowguid`` counts. If that leaves a tie, the job fails before it writes."""
+    run = JobRun(spark, folder, "address-current-refresh-ties")
+    current = run.adopt(ADDRESS, "current")
+    newest = settle_ties(latest_distinct(run.given(ADDRESS, "history"), ADDRESS.keys, ADDRESS.version), ADDRESS.keys, "rowguid")
+    tied = newest.groupBy(*ADDRESS.keys).count().where("count > 1").limit(20).collect()
+    if tied:
+        raise MergeConflictError(f"rows of {len(tied)} or more addresses share version and rowguid, e.g. {tied[0]['addressid']}", sample=[r.asDict() for r in tied])
+    merge(newest, current, job="refresh-ties")
+    return current.read()
+
+
 class RefreshReport(list):
     """Outcome of each run of a repeated refresh: ``(run number, 'ok' or the error text)``."""
 

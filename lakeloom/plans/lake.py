@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.functions.columns import all_not_null
 from lakeloom.plans.context import JobRun
 from lakeloom.plans.loads import load_full, rebuild, stage_incremental, stage_refresh
-from lakeloom.sources.layer import Lake
+from lakeloom.sources.layer import Lake, PendingCommit
 from lakeloom.spec import TABLES
 
 def for_each_table(work) -> dict:
@@ -38,8 +39,9 @@ def layer_counts(lake: Lake) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def incremental_run(lake: Lake, sources: dict[str, DataFrame]) -> DataFrame:
+def publish_incremental(lake: Lake, sources: dict[str, DataFrame]) -> dict[str, list[tuple[PendingCommit, int]]]:
     """For each table: incremental history load, then refresh of current from the new history.
+    Returns both commits of every table with the versions they published.
 
     All rows are written before any are published, so a run that has to fail (say, on ambiguous
     keys in one table) leaves all six layers as they were.
@@ -49,12 +51,34 @@ def incremental_run(lake: Lake, sources: dict[str, DataFrame]) -> DataFrame:
         loaded = stage_incremental(sources[name], lake.history(spec))
         return loaded, stage_refresh(loaded.rows(), lake.current(spec))
 
-    for commits in for_each_table(stage).values():
-        for commit in commits:
-            commit.publish()
+    staged = for_each_table(stage)
+    return {name: [(commit, commit.publish()) for commit in commits] for name, commits in staged.items()}
+
+
+def incremental_run(lake: Lake, sources: dict[str, DataFrame]) -> DataFrame:
+    """The nightly run over all tables; returns the row count of every layer."""
+    publish_incremental(lake, sources)
     return layer_counts(lake)
 
 
+def incremental_run_report(lake: Lake, sources: dict[str, DataFrame]) -> DataFrame:
+    """The nightly run over all tables; returns what it did to each layer: the version published and
+    the rows appended, updated (matched, even if no value changed) and inserted."""
+    published = publish_incremental(lake, sources)
+
+    def report(name, spec):
+        (loaded, history_version), (refreshed, current_version) = published[name]
+        before = refreshed.layer.read(refreshed.base_version)
+        # Every key with a version has newest rows, so history's keys are those that can match.
+        keys = loaded.layer.read(history_version).where(all_not_null(*spec.keys, spec.version)).select(*spec.keys).distinct()
+        updated = before.join(keys, list(spec.keys), "left_semi").count()
+        inserted = refreshed.written().count() - before.count()
+        return [(name, "history", history_version, loaded.written().count(), 0, 0), (name, "current", current_version, 0, updated, inserted)]
+
+    rows = [row for rows in for_each_table(report).values() for row in rows]
+    return lake.spark.createDataFrame(rows, "table_name string, layer string, version long, rows_appended long, rows_updated long, rows_inserted long")
+
+
 def full_reload(lake: Lake, sources: dict[str, DataFrame], seed: dict[str, int] | None = None) -> DataFrame:
     """For each table: full history load, then a rebuild of current.
 
@@ -95,15 +119,26 @@ def _sources(run: JobRun) -> dict[str, DataFrame]:
     return {name: run.source(spec) for name, spec in TABLES.items()}
 
 
-def lake_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The nightly run, starting from the given history and current layers."""
-    run = JobRun(spark, folder, "lake-incremental-run")
+def _given_lake(spark: SparkSession, folder: str, label: str) -> JobRun:
+    run = JobRun(spark, folder, label)
     for spec in TABLES.values():
         run.adopt(spec, "history")
         run.adopt(spec, "current")
+    return run
+
+
+def lake_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The nightly run, starting from the given history and current layers."""
+    run = _given_lake(spark, folder, "lake-incremental-run")
     return run_lake(run.lake, _sources(run), "incremental")
 
 
+def lake_incremental_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The nightly run from the given layers, with what it published in each."""
+    run = _given_lake(spark, folder, "lake-incremental-run-report")
+    return incremental_run_report(run.lake, _sources(run))
+
+
 def lake_full_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Full loads then rebuilds: the only route by which source deletes reach current."""
     run = JobRun(spark, folder, "lake-full-reload")

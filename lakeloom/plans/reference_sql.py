@@ -438,6 +438,92 @@ CUSTOMER_SOURCE_ROWS = table(CUSTOMER, "source")
 ADDRESS_HISTORY_ROWS = table(ADDRESS, "history")
 CUSTOMER_CURRENT_ROWS = table(CUSTOMER, "current")
 
+
+# Stored segments that no version readable since 1 October 2026 references.
+UNREFERENCED_SEGMENTS = """
+WITH since AS (
+  SELECT tablename, max(publishedat) AS since FROM layer_versions
+  WHERE epoch_us(publishedat) <= epoch_us(TIMESTAMP '2026-10-01 00:00:00') GROUP BY tablename
+)
+SELECT s.segmentid, s.tablename, s.bytes FROM layer_segments s
+WHERE s.writtenat < (SELECT since FROM since WHERE since.tablename = s.tablename)
+  AND NOT EXISTS (
+    SELECT 1 FROM layer_references r JOIN layer_versions v ON v.versionid = r.versionid JOIN since g ON g.tablename = v.tablename
+    WHERE r.segmentid = s.segmentid AND v.publishedat >= g.since)
+"""
+
+CUSTOMERS_BY_TERRITORY_AND_MONTH = """
+WITH months AS (SELECT (DATE '2019-02-01' + to_months(i::INT))::DATE AS month FROM generate_series(0, 93) g(i)),
+newest AS (
+  SELECT m.month, h.customerid, max(h.modifieddate) AS modifieddate FROM months m
+  JOIN customer_history h ON epoch_us(h.modifieddate) <= epoch_us(m.month::TIMESTAMP) WHERE h.customerid IS NOT NULL GROUP BY ALL
+)
+SELECT n.month, h.territoryid, t.name AS territory_name, count(DISTINCT h.customerid) AS customers
+FROM newest n JOIN customer_history h ON h.customerid = n.customerid AND h.modifieddate = n.modifieddate
+LEFT JOIN sales_territory t ON t.territoryid = h.territoryid GROUP BY ALL
+"""
+
+
+def _valid_rows(spec: TableSpec) -> str:
+    """Distinct matchable history rows with the end of their validity."""
+    k, v, h = list(spec.keys), spec.version, f"{spec.name}_history"
+    return (
+        f"SELECT d.*, (SELECT min(n.{v}) FROM {h} n WHERE {_eq('n', 'd', k)} AND n.{v} > d.{v}) AS ends "
+        f"FROM (SELECT DISTINCT * FROM {h}) d WHERE {_nn('d', k + [v])}"
+    )
+
+
+DIMENSION_WITH_VALIDITY = f"""
+WITH l AS ({_valid_rows(CUSTOMERADDRESS)}), c AS ({_valid_rows(CUSTOMER)}), a AS ({_valid_rows(ADDRESS)}),
+periods AS (
+  SELECT l.customerid, l.addressid, l.addresstypeid, c.territoryid, c.accountnumber, c.customertype,
+    a.addressline1, a.addressline2, a.city, a.stateprovinceid, a.postalcode,
+    greatest(l.modifieddate, c.modifieddate, a.modifieddate) AS valid_from, least(l.ends, c.ends, a.ends) AS valid_to
+  FROM l JOIN c ON c.customerid = l.customerid JOIN a ON a.addressid = l.addressid
+)
+SELECT * FROM periods WHERE valid_to IS NULL OR valid_from < valid_to
+"""
+
+ADDRESS_CURRENT_WITH_SETTLED_TIES = f"""
+WITH s AS (
+  SELECT * FROM address_history WHERE addressid IS NOT NULL AND modifieddate IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY addressid ORDER BY modifieddate DESC, rowguid DESC NULLS LAST) = 1
+)
+SELECT {_cols('s', ADDRESS.columns)} FROM address_current c JOIN s ON s.addressid = c.addressid
+UNION ALL
+SELECT {_cols('c', ADDRESS.columns)} FROM address_current c WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.addressid = c.addressid)
+UNION ALL
+SELECT {_cols('s', ADDRESS.columns)} FROM s WHERE NOT EXISTS (SELECT 1 FROM address_current c WHERE s.addressid = c.addressid)
+"""
+
+ROWS_ERASED_AND_LEFT = """
+WITH e AS (
+  SELECT customerid FROM (SELECT customerid FROM customer_history UNION SELECT customerid FROM customer_current)
+  WHERE customerid IS NOT NULL AND customerid NOT IN (SELECT customerid FROM customer_source WHERE customerid IS NOT NULL)
+),
+links AS (SELECT customerid, addressid FROM customeraddress_history UNION SELECT customerid, addressid FROM customeraddress_current),
+a AS (
+  SELECT addressid FROM links WHERE customerid IN (FROM e) AND addressid IS NOT NULL
+  EXCEPT SELECT addressid FROM links WHERE customerid NOT IN (FROM e)
+)
+""" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{layer}' AS layer, count(*) FILTER (gone) AS rows_removed, count(*) FILTER (NOT gone) AS rows_left "
+    f"FROM (SELECT coalesce({key} IN (FROM {erased}), false) AS gone FROM {t}_{layer})"
+    for t, key, erased in (("customer", "customerid", "e"), ("customeraddress", "customerid", "e"), ("address", "addressid", "a"))
+    for layer in ("history", "current")
+)
+
+CUSTOMER_LAYERS_AFTER_CHANGES = f"""
+WITH known AS (SELECT * FROM customer_changes WHERE operation IN ('insert', 'update', 'delete')),
+latest AS (SELECT * FROM known WHERE customerid IS NOT NULL QUALIFY row_number() OVER (PARTITION BY customerid ORDER BY changeid DESC) = 1)
+SELECT 'history' AS layer, NULL::BIGINT AS changeid, NULL::VARCHAR AS operation, {_cols('h', CUSTOMER.columns)} FROM customer_history h
+UNION ALL SELECT 'history', changeid, operation, {_cols('k', CUSTOMER.columns)} FROM known k
+UNION ALL SELECT 'current', NULL, NULL, {_cols('c', CUSTOMER.columns)} FROM customer_current c
+  WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.customerid = c.customerid)
+UNION ALL SELECT 'current', changeid, operation, {_cols('l', CUSTOMER.columns)} FROM latest l WHERE operation <> 'delete'
+"""
+
+
 ALL: dict[str, str] = {
     "customer_history_full": CUSTOMER_HISTORY_AFTER_FULL_LOAD,
     "address_history_full": ADDRESS_HISTORY_AFTER_FULL_LOAD,
@@ -520,4 +606,10 @@ ALL: dict[str, str] = {
     "address_history_seed": ADDRESS_SEED_ROWS,
     "customeraddress_history_seed": CUSTOMERADDRESS_SEED_ROWS,
     "lake_bootstrap": LAKE_BOOTSTRAP_COUNTS,
+    "history_vacuum": UNREFERENCED_SEGMENTS,
+    "customers_by_territory_monthly": CUSTOMERS_BY_TERRITORY_AND_MONTH,
+    "customer_address_dimension_history": DIMENSION_WITH_VALIDITY,
+    "current_refresh_dedup_ties": ADDRESS_CURRENT_WITH_SETTLED_TIES,
+    "customer_erasure": ROWS_ERASED_AND_LEFT,
+    "customer_changes_stream_apply": CUSTOMER_LAYERS_AFTER_CHANGES,
 }

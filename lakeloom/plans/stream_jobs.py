@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeloom.plans.context import JobRun
+from lakeloom.session import checkpoint_dir
 from lakeloom.sources.fs import FileSystem
 from lakeloom.sources.layer import Layer
 from lakeloom.spec import ADDRESS, CUSTOMER, CUSTOMERADDRESS, TableSpec
+from lakeloom.streaming.change_feed import start_change_feed, with_change
 from lakeloom.streaming.current_upsert import start_current_upsert
 from lakeloom.streaming.history_append import start_history_append
 from lakeloom.streaming.hourly import HOURLY_COUNTS, start_hourly_counts
@@ -66,3 +70,18 @@ def history_changes_stream_hourly(spark: SparkSession, folder: str) -> DataFrame
     )
     query.awaitTermination()
     return counts.read()
+
+
+def customer_changes_stream_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the customer change feed, deletes included, to history and current; both are returned,
+    told apart by ``layer``."""
+    run = JobRun(spark, folder, "customer-changes-stream")
+    checkpoint_dir(spark)
+    spec = with_change(CUSTOMER)
+    history, current = run.adopt(spec, "history"), run.adopt(spec, "current")
+    feed = spec.with_columns(T.StructField("changedat", T.TimestampType()))
+    changes = read_stream(spark, run.snapshots.path("customer_changes"), feed)
+    start_change_feed(changes, history, current, run.lake.layer(spec, "set_aside"), f"{run.lake.root}/_streams/customer-changes").awaitTermination()
+    columns = ["changeid", "operation", *CUSTOMER.columns]
+    both = [layer.read().select(F.lit(name).alias("layer"), *columns) for name, layer in (("history", history), ("current", current))]
+    return both[0].unionByName(both[1])

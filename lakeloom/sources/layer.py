@@ -58,6 +58,10 @@ class PendingCommit:
         kept = self.layer.segments(self.base_version) if self.op == "append" else []
         return self.layer._read_segments(kept + self.segments)
 
+    def written(self) -> DataFrame:
+        """The rows that this commit has written."""
+        return self.layer._read_segments(self.segments)
+
     def publish(self) -> int:
         return self.layer.commit(self.op, self.segments, self.info, expect_base=self.base_version)
 

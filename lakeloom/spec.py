@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -35,6 +35,11 @@ class TableSpec:
     def key_and_version(self) -> list[str]:
         return [*self.keys, self.version]
 
+    def with_columns(self, *fields: T.StructField) -> TableSpec:
+        """The same table with further columns at the end. Files written before they existed read
+        as NULL there."""
+        return replace(self, schema=T.StructType([*self.schema.fields, *fields]))
+
     def ddl(self) -> str:
         return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema.fields)
 

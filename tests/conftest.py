@@ -18,6 +18,7 @@ TABLE_NAMES = [
     "address_source", "address_history", "address_current",
     "customeraddress_source", "customeraddress_history", "customeraddress_current",
     "sales_territory", "state_province", "address_type",
+    "customer_changes", "layer_versions", "layer_references", "layer_segments",
 ]
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from lakeloom.cli import main
 from lakeloom.errors import MergeConflictError
 from lakeloom.sources.layer import Layer
-from lakeloom.plans import dimension, history_jobs, lake, misc_jobs, reports
+from lakeloom.operators.versions import settle_ties
+from lakeloom.plans import dimension, history_jobs, lake, misc_jobs, reports, stream_jobs
 from lakeloom.plans.context import JobRun
 from lakeloom.spec import ADDRESS, CUSTOMER, CUSTOMERADDRESS, TABLES
 from lakeloom.sources.tables import SnapshotFolder
+from lakeloom.streaming.change_feed import ChangeBatch, with_change
 from tests.conftest import spark_rows
 
 
@@ -79,3 +81,40 @@ def test_entry_point_runs_each_mode(spark, sf_small, tmp_path):
     whole = main(["--table", "all", "--mode", "full", "--snapshots", sf_small, "--lake", f"{root}/lake"], spark=spark)
     source_rows = SnapshotFolder(spark, sf_small).table(ADDRESS, "source").count()
     assert whole["rows"]["address_history"] == source_rows
+
+
+def test_nightly_report_adds_up(spark, sf_small):
+    run = lake._given_lake(spark, sf_small, "report")
+    before = {(r.table_name, r.layer): r.row_count for r in lake.layer_counts(run.lake).collect()}
+    report = {(r.table_name, r.layer): r for r in lake.incremental_run_report(run.lake, lake._sources(run)).collect()}
+    after = {(r.table_name, r.layer): r.row_count for r in lake.layer_counts(run.lake).collect()}
+    assert set(report) == set(after) and len(report) == 6
+    for (name, layer), row in report.items():
+        spec, grown = TABLES[name], after[name, layer] - before[name, layer]
+        assert row.version == run.lake.layer(spec, layer).latest_version()
+        if layer == "history":
+            assert (row.rows_appended, row.rows_updated, row.rows_inserted) == (grown, 0, 0) and grown > 0
+        else:
+            newest = run.lake.history(spec).read().dropna(subset=[*spec.keys, spec.version]).select(*spec.keys)
+            matched = SnapshotFolder(spark, sf_small).table(spec, "current").join(newest, list(spec.keys), "left_semi").count()
+            assert (row.rows_appended, row.rows_updated, row.rows_inserted) == (0, matched, grown)
+
+
+def test_changes_in_several_batches_and_orders(spark, sf_small, tmp_path):
+    """Four files in reverse order give what one gives, also if a batch is replayed."""
+    run = JobRun(spark, sf_small, "changes")
+    spec = with_change(CUSTOMER)
+    layers = [run.adopt(spec, "history"), run.adopt(spec, "current"), run.lake.layer(spec, "set_aside")]
+    batches = run.snapshots.raw("customer_changes").withColumn("part", F.col("changeid") % 4)
+    apply = ChangeBatch(*layers, str(tmp_path))
+    for k in (3, 2, 2, 1, 0):
+        apply(batches.where(F.col("part") == k), 3 - k)
+    expected = stream_jobs.customer_changes_stream_apply(spark, sf_small)
+    for name, layer in zip(("history", "current"), layers):
+        want = expected.where(F.col("layer") == name).select(*spec.columns)
+        assert collections.Counter(spark_rows(layer.read())) == collections.Counter(spark_rows(want))
+
+
+def test_tie_break_compares_unsigned_bytes(spark):
+    rows = spark.createDataFrame([(1, b"\x7f", "a"), (1, b"\x80", "b"), (2, None, "c"), (2, b"", "d"), (3, None, "e")], "id int, guid binary, name string")
+    assert sorted(r.name for r in settle_ties(rows, ["id"], "guid").collect()) == ["b", "d", "e"]
