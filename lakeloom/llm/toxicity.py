@@ -158,18 +158,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, min
     """Learn from documents whose ``labels`` row has ``toxic`` 0 or 1.
 
     At most about ``max_rows`` labelled documents are used, picked by a hash of their id. Four
-    fifths give the word scores, the rest the extreme-value law and the logistic curve. A document
-    labelled both ways counts as toxic. Without labels of both kinds every score is one half.
+    fifths give the word scores, the rest the extreme-value law and the logistic curve; if one of the
+    two parts lacks toxic or clean documents, all give both. A document labelled both ways counts as
+    toxic. Without labels of both kinds nothing is learned: every score is one half, and no text has
+    passages.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     # The sample is bounded by max_rows, so each task can hold its ids and labels.
     chosen = F.broadcast(bounded_sample(labels, "doc_id", max_rows))
     sample = staged(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id"), "labelled")
     held = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(5)) == 0
-    sizes = {r["toxic"]: r["count"] for r in sample.where(~held).groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
+    parts = {(r["held"], r["toxic"]): r["count"] for r in sample.groupBy(held.alias("held"), "toxic").count().collect()}
+    if len({toxic for _, toxic in parts}) < 2:
         return ToxicityModel({}, neutral)
-    model = ToxicityModel(log_odds(word_counts(sample.where(~held), min_docs), sizes[1], sizes[0], prior, least_z), neutral)
+    apart = len(parts) == 4
+    learned, checked = (sample.where(~held), sample.where(held)) if apart else (sample, sample)
+    n_clean, n_toxic = (parts.get((False, kind), 0) + (0 if apart else parts.get((True, kind), 0)) for kind in (0, 1))
+    model = ToxicityModel(log_odds(word_counts(learned, min_docs), n_toxic, n_clean, prior, least_z), neutral)
 
     def best(batches):
         scores = model.table()
@@ -177,7 +182,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, min
             rows = [passages_of(text.as_py(), scores, neutral) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array([n for _, n in rows], pa.int64()), pa.array([[s for *_, s in p] for p, _ in rows], pa.list_(pa.float64()))], names=["toxic", "n_words", "scores"])
 
-    rows = sample.where(held).select("text", "toxic").mapInArrow(best, "toxic int, n_words long, scores array<double>").collect()
+    rows = checked.select("text", "toxic").mapInArrow(best, "toxic int, n_words long, scores array<double>").collect()
     clean = [r for r in rows if not r["toxic"]]
     hits = [s for r in clean for s in r["scores"]]
     n_words = sum(r["n_words"] for r in clean) + 1
@@ -213,6 +218,11 @@ def toxic_passages(spark: SparkSession, model: ToxicityModel):
     return scored(F.col("text").cast("string"))
 
 
+def is_toxic(found):
+    """Whether a text counts as toxic, from its :func:`toxic_passages`: it has any, and scores 0.3 or more."""
+    return (F.size(found["passages"]) > 0) & (found["score"] >= 0.3)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score, passages`` for every row: the score lies between 0 and 1, and each passage
     has the numbers of its first and last word and its own score. Null and empty texts have no
@@ -232,6 +242,6 @@ def training_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Toxicity of all documents; 0.3 or more counts as toxic."""
+    """Toxicity of all documents, and which count as toxic."""
     scored = score_toxicity(table(spark, sf_dir, "documents"), training_model(spark, sf_dir))
-    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages")
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", is_toxic({c: F.col(c) for c in ("score", "passages")}).cast("int").alias("predicted"), "passages")
