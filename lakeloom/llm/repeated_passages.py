@@ -9,7 +9,9 @@ equal seeds, so pieces are dealt out by seed and all places of a repeated string
 2. Only of the latter are the bytes needed, once for each different piece. Over these a suffix array
    is built with the common-prefix length of neighbours. Its intervals form a tree, which is scanned
    with a stack; an interval whose places all come after the same byte is part of a longer one and is
-   passed over. The others are the maximal repeats, each with all its places.
+   passed over. The others are the maximal repeats, each with all its places. A seed with very many
+   different pieces, such as a common phrase in ever new surroundings, would not fit in a task: its
+   pieces are cut into their windows, which are dealt out by their own hashes.
 3. What a repeat covers in any document but the first is removed.
 """
 
@@ -34,13 +36,17 @@ BUCKET_BYTES = 16 << 20
 # pieces of one seed apart.
 PACKED = [("seed", "<u4"), ("content", "<u4"), ("more", "<u2")]
 
-# What comes back for a text: twice the piece's number within its bucket, and one more if its bytes are needed.
+# What comes back for a text: four times the piece's number within its bucket, and one more if its bytes are
+# needed, or two more if its windows are.
 ANSWER = [("text_key", "<i8"), ("pick", "<i4")]
 TOLD = [*ANSWER, ("bucket", "<i8")]
 
 # Suffixes that are sorted at once.
 SORTED_AT_ONCE = 200_000
 
+# Different pieces of one seed that are compared in one task.
+PIECES_TOGETHER = 5_000
+
 
 class Pieces:
     """The pieces of some texts: ``doc`` (number of the text), ``start``, ``windows`` (how many it
@@ -91,9 +97,10 @@ def bucket_of(pieces: Pieces, buckets: int) -> np.ndarray:
     return ((pieces.seed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
 
 
-def repeated_pieces(rows: np.ndarray, doc: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def repeated_pieces(rows: np.ndarray, doc: np.ndarray, doc_ids: np.ndarray, together: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which pieces an earlier document holds whole, and which have to be compared by their bytes: the
-    first of each content, if the seed has several in several documents."""
+    first of each content, if the seed has several in several documents. Those of seeds with more than
+    ``together`` such pieces come apart from the others, last."""
     seed = rows["seed"].astype(np.uint64)
     content = rows["content"].astype(np.uint64) | rows["more"].astype(np.uint64) << np.uint64(32)
     ids = doc_ids[doc]
@@ -104,8 +111,10 @@ def repeated_pieces(rows: np.ndarray, doc: np.ndarray, doc_ids: np.ndarray) -> t
     groups, kinds = np.flatnonzero(new_seed), np.flatnonzero(new_content)
     first = np.repeat(ids[kinds], np.diff(np.append(kinds, len(ids))))
     several = (np.minimum.reduceat(ids, groups) < np.maximum.reduceat(ids, groups)) & (np.add.reduceat(new_content.astype(np.int64), groups) > 1)
-    several = np.repeat(several, np.diff(np.append(groups, len(ids))))
-    return order[ids > first], order[several & (ids == first)]
+    compared = ids == first
+    crowded = np.add.reduceat(compared.astype(np.int64), groups) > together
+    several, crowded = (np.repeat(x, np.diff(np.append(groups, len(ids)))) for x in (several, crowded))
+    return order[~compared], order[several & compared & ~crowded], order[several & compared & crowded]
 
 
 def maximal_repeats(pieces: list[bytes], least: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
@@ -173,7 +182,19 @@ def merged(spans: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(spans[first, 0].tolist(), reach[np.append(first[1:] - 1, len(spans) - 1)].tolist()))
 
 
-def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
+def repeated_windows(pieces: DataFrame, least: int) -> DataFrame:
+    """For pieces (``doc_id, text_key, start, bytes``): each window that a piece of an earlier document
+    holds, as ``doc_id, text_key, start, end``. No task has to hold all pieces with a common string."""
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - least)).alias("at")
+    window = F.substring("bytes", F.col("at") + 1, F.lit(least))
+    windows = pieces.select("doc_id", "text_key", "start", "bytes", at).select("doc_id", "text_key", (F.col("start") + F.col("at")).alias("start"), F.xxhash64(window).alias("hash"), F.xxhash64(F.lit(1), window).alias("more_hash"))
+    first = windows.groupBy("hash", "more_hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+    # Read back from files, so that the join can split a window that very many pieces hold.
+    found = windows.join(staged(first, "first-windows"), ["hash", "more_hash"]).where("doc_id > first")
+    return found.select("doc_id", "text_key", "start", (F.col("start") + least).alias("end"))
+
+
+def remove_repeats(docs: DataFrame, least: int = 50, together: int = PIECES_TOGETHER) -> DataFrame:
     """Every document's text and the spans of it that an earlier document holds.
 
     A byte is removed if a string of ``least`` bytes that covers it also starts in a document with a
@@ -181,7 +202,8 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     document into another. Returns one row per row of ``docs``: ``doc_id, text`` (binary, as it came;
     null counts as empty) and ``spans`` (an array of ``start`` and ``end`` in bytes, sorted and apart).
     Rows with the same ``doc_id`` don't remove each other's text; rows without one keep theirs and remove
-    nothing. Further columns are ignored.
+    nothing. Further columns are ignored. ``together`` bounds the different pieces of one seed that a task
+    compares at once; the result doesn't depend on it.
     """
     if least < SEED_BYTES + 8:
         raise ValueError(f"repeats must have at least {SEED_BYTES + 8} bytes")
@@ -214,10 +236,10 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
             parts.clear()
             doc = np.repeat(np.arange(len(counts)), counts)
             number = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-            whole, unsure = repeated_pieces(rows, doc, ids)
-            picked = np.concatenate([whole, unsure])
+            kinds = repeated_pieces(rows, doc, ids, together)
+            picked = np.concatenate(kinds)
             answers = np.empty(len(picked), dtype=ANSWER)
-            answers["text_key"], answers["pick"] = keys[doc[picked]], np.concatenate([2 * number[whole], 2 * number[unsure] + 1])
+            answers["text_key"], answers["pick"] = keys[doc[picked]], np.concatenate([4 * number[chosen] + kind for kind, chosen in enumerate(kinds)])
             to = keys[doc[picked]] % buckets
             order = np.argsort(to, kind="stable")
             cuts = np.searchsorted(to[order], np.arange(buckets + 1))
@@ -244,21 +266,22 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
         bucket = bucket_of(pieces, buckets)
         order = np.lexsort((bucket, pieces.doc))
         ordered = pieces.doc[order] * buckets + bucket[order]
-        spans, unsure = [], []
+        spans, unsure, crowded = [], [], []
         for k, (text, doc_id, key) in enumerate(zip(batch["text"], batch["doc_id"].to_pylist(), batch["text_key"].to_pylist())):
             a, b = (int(np.searchsorted(told["text_key"], key, side)) if doc_id is not None else 0 for side in ("left", "right"))
-            chosen = order[np.searchsorted(ordered, k * buckets + told["bucket"][a:b]) + told["pick"][a:b] // 2]
-            odd = told["pick"][a:b] % 2 == 1
+            chosen = order[np.searchsorted(ordered, k * buckets + told["bucket"][a:b]) + told["pick"][a:b] // 4]
+            whole, odd, many = (told["pick"][a:b] % 4 == kind for kind in range(3))
             start, end = pieces.start[chosen], pieces.start[chosen] + pieces.windows[chosen] + least - 1
-            spans.append([{"start": x, "end": y} for x, y in merged(np.stack([start[~odd], end[~odd]], axis=1))])
-            raw = text.as_py() if odd.any() else b""
+            spans.append([{"start": x, "end": y} for x, y in merged(np.stack([start[whole], end[whole]], axis=1))])
+            raw = text.as_py() if not whole.all() else b""
             unsure.append([{"seed": s, "start": x, "bytes": raw[x:y]} for s, x, y in zip(pieces.seed[chosen[odd]].view(np.int64).tolist(), start[odd].tolist(), end[odd].tolist())])
-        kinds = [pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.list_(pa.struct([("seed", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())]))]
-        return pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], batch["text"], pa.array(spans, kinds[0]), pa.array(unsure, kinds[1])], names=["doc_id", "text_key", "text", "spans", "unsure"])
+            crowded.append([{"start": x, "bytes": raw[x:y]} for x, y in zip(start[many].tolist(), end[many].tolist())])
+        kinds = [pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.list_(pa.struct([("seed", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())])), pa.list_(pa.struct([("start", pa.int64()), ("bytes", pa.binary())]))]
+        return pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], batch["text"], pa.array(spans, kinds[0]), pa.array(unsure, kinds[1]), pa.array(crowded, kinds[2])], names=["doc_id", "text_key", "text", "spans", "unsure", "crowded"])
 
     span = "array<struct<start: long, end: long>>"
     asked = texts.groupBy(F.pmod("text_key", F.lit(buckets)).alias("reader"))
-    cuts = asked.cogroup(answers.groupBy("reader")).applyInArrow(cut, f"doc_id long, text_key long, text binary, spans {span}, unsure array<struct<seed: long, start: long, bytes: binary>>")
+    cuts = asked.cogroup(answers.groupBy("reader")).applyInArrow(cut, f"doc_id long, text_key long, text binary, spans {span}, unsure array<struct<seed: long, start: long, bytes: binary>>, crowded array<struct<start: long, bytes: binary>>")
     cuts = staged(cuts, "repeats")
 
     def compare(batches):
@@ -286,6 +309,7 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
 
     unsure = cuts.select("doc_id", "text_key", F.inline("unsure")).distinct()
     more = unsure.repartition("seed").sortWithinPartitions("seed").mapInArrow(compare, "doc_id long, text_key long, start long, end long")
+    more = more.union(repeated_windows(cuts.select("doc_id", "text_key", F.inline("crowded")), least))
     more = more.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("more"))
 
     @F.arrow_udf(span)
@@ -294,7 +318,7 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
         return pa.array([[{"start": a, "end": b} for a, b in row] for row in rows], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
 
     both = F.concat("spans", F.coalesce("more", F.array().cast(span)))
-    return cuts.drop("unsure").join(more, ["doc_id", "text_key"], "left").select("doc_id", "text", joined(both).alias("spans"))
+    return cuts.drop("unsure", "crowded").join(more, ["doc_id", "text_key"], "left").select("doc_id", "text", joined(both).alias("spans"))
 
 
 def kept_bytes(text: bytes, spans: list[dict]) -> bytes:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from lakeloom.llm.repeated_passages import remove_repeats, without_repeats
+from lakeloom.llm.repeated_passages import PACKED, remove_repeats, repeated_pieces, without_repeats
 from tests.llm.texts import doc_table, odd_rows, prose
 
 
@@ -50,6 +51,21 @@ def test_equals_comparing_all_strings(spark, seed):
     assert in_order(got(remove_repeats(doc_table(spark, rows).repartition(5)))) == in_order(removed_spans(rows, 50))
 
 
+def test_common_phrase_in_ever_new_surroundings(spark):
+    rng = random.Random(9)
+    phrase, longer = "a phrase that very many texts hold", prose(rng, 12)
+    rows = [(i, f"{prose(rng, 8)} {longer if i % 9 == 0 else phrase} {prose(rng, 8)}") for i in range(300)]
+    rows += [(400 + i, rows[i][1][i % 7 :]) for i in range(0, 300, 11)]
+    assert in_order(got(remove_repeats(doc_table(spark, rows), together=20))) == in_order(removed_spans(rows, 50))
+
+
+def test_pieces_of_a_crowded_seed_are_not_compared_in_one_task():
+    rows = np.zeros(130, dtype=PACKED)
+    rows["seed"], rows["content"] = np.repeat([1, 2], [100, 30]), np.arange(130)
+    whole, compared, crowded = repeated_pieces(rows, np.arange(130), np.arange(130), together=50)
+    assert (len(whole), len(compared), len(crowded)) == (0, 30, 100)
+
+
 def test_odd_rows(spark):
     assert in_order(got(remove_repeats(doc_table(spark, odd_rows())))) == in_order(removed_spans(odd_rows(), 50))
 
