@@ -126,13 +126,14 @@ def best_fit(left: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]:
     for length in range(size, 0, -1):
         n = int(left[length])
         for room in sorted(r for r in open_bins if r >= length):
-            while n and open_bins.get(room):
+            while n and open_bins[room]:
                 pattern, count = open_bins[room].pop()
-                take = min(n, count)
+                per_bin = min(room // length, n)
+                take = min(n // per_bin, count)
                 if take < count:
                     open_bins[room].append([pattern, count - take])
-                open_bins.setdefault(room - length, []).append([pattern + (length,), take])
-                n -= take
+                open_bins.setdefault(room - per_bin * length, []).append([pattern + (length,) * per_bin, take])
+                n -= take * per_bin
         fits = size // length
         for per_bin, count in ((fits, n // fits), (n % fits, 1)):
             if per_bin and count:

@@ -77,6 +77,12 @@ def test_empty_table(spark, vocabulary):
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
 
 
+def test_many_short_pieces_fill_the_open_sequences():
+    histogram = np.zeros(1025, dtype=np.int64)
+    histogram[[624, 100]] = 1000, 4000
+    assert sum(count for _, count in packing_plan(histogram)) == 1000
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_plan_uses_up_the_histogram(seed):
     rng = np.random.default_rng(seed)
