@@ -97,8 +97,9 @@ def passages_of(text: str | None, scores: WordTable, neutral: float) -> tuple[li
     return maximal_segments(list(zip(places.tolist(), values[places].tolist())), neutral), len(words)
 
 
-def word_counts(labelled: DataFrame, min_docs: int) -> dict[str, tuple[int, int]]:
-    """In how many toxic and clean documents each word and stem stands, if in ``min_docs`` or more."""
+def word_counts(labelled: DataFrame, n_toxic: int, n_clean: int, min_docs: int) -> dict[str, tuple[int, int]]:
+    """In how many toxic and clean documents each word and stem stands, if in ``min_docs`` or more and in
+    a larger share of the toxic ones."""
     out = pa.schema([("word", pa.string()), ("toxic", pa.int64()), ("clean", pa.int64())])
 
     def count(batches):
@@ -117,7 +118,7 @@ def word_counts(labelled: DataFrame, min_docs: int) -> dict[str, tuple[int, int]
 
     totals = labelled.select("text", "toxic").mapInArrow(count, "word string, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     # A word that toxic documents don't hold more often can't start or lengthen a passage.
-    return {r["word"]: (r["toxic"], r["clean"]) for r in totals.where((F.col("toxic") + F.col("clean") >= min_docs) & (F.col("toxic") > 0)).where(F.col("toxic") * 2 > F.col("clean")).collect()}
+    return {r["word"]: (r["toxic"], r["clean"]) for r in totals.where((F.col("toxic") + F.col("clean") >= min_docs) & (F.col("toxic") > 0)).where(F.col("toxic") * n_clean > F.col("clean") * n_toxic).collect()}
 
 
 def log_odds(counts: dict[str, tuple[int, int]], n_toxic: int, n_clean: int, prior: float, least_z: float) -> dict[str, float]:
@@ -127,8 +128,9 @@ def log_odds(counts: dict[str, tuple[int, int]], n_toxic: int, n_clean: int, pri
     for word, (toxic, clean) in counts.items():
         share = (toxic + clean) / (n_toxic + n_clean)
         a, b = toxic + prior * share, clean + prior * share
-        odds = math.log(a / (n_toxic + prior - a)) - math.log(b / (n_clean + prior - b))
-        if odds / math.sqrt(1 / a + 1 / b) >= least_z:
+        no_a, no_b = n_toxic + prior - a, n_clean + prior - b
+        odds = math.log(a / no_a) - math.log(b / no_b)
+        if odds / math.sqrt(1 / a + 1 / no_a + 1 / b + 1 / no_b) >= least_z:
             kept[word] = odds
     return kept
 
@@ -174,7 +176,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, min
     apart = len(parts) == 4
     learned, checked = (sample.where(~held), sample.where(held)) if apart else (sample, sample)
     n_clean, n_toxic = (parts.get((False, kind), 0) + (0 if apart else parts.get((True, kind), 0)) for kind in (0, 1))
-    model = ToxicityModel(log_odds(word_counts(learned, min_docs), n_toxic, n_clean, prior, least_z), neutral)
+    model = ToxicityModel(log_odds(word_counts(learned, n_toxic, n_clean, min_docs), n_toxic, n_clean, prior, least_z), neutral)
 
     def best(batches):
         scores = model.table()

@@ -50,6 +50,15 @@ def test_held_out_accuracy(fitted):
     assert sum((r["score"] >= 0.3) == bool(labels[r["doc_id"]]) for r in rows) >= 0.98 * len(rows)
 
 
+def test_learns_words_from_few_toxic_documents(spark):
+    rng = random.Random(7)
+    toxic = {i: i % 20 == 0 for i in range(1000)}
+    holds = {i: i % 100 != 0 if toxic[i] else i % 10 == 3 for i in toxic}  # 40 of 50 toxic and 100 of 950 clean ones
+    docs = doc_table(spark, {i: f"{prose(rng, 30)} {'grobnak' if holds[i] else ''}" for i in toxic})
+    labels = spark.createDataFrame([(i, int(v)) for i, v in toxic.items()], "doc_id long, toxic int")
+    assert "grobnak" in fit_toxicity(docs, labels).words
+
+
 def test_odd_rows(spark, fitted):
     rows = score_toxicity(doc_table(spark, odd_rows()), fitted[2]).collect()
     assert len(rows) == len(odd_rows())
