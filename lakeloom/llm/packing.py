@@ -35,8 +35,9 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long,
 def byte_level_encoder(vocabulary: bytes):
     """An encoder for a byte-level BPE vocabulary in the ``tokenizers`` JSON format.
 
-    The ids equal those of the ``tokenizers`` library without special tokens; this encoder is
-    several times faster. Ids must follow merge order, as they do in such vocabularies.
+    The ids equal those of the ``tokenizers`` library with ``add_special_tokens=False``; this encoder
+    is several times faster. Ids must follow merge order, as they do in such vocabularies. Added tokens
+    that stand in a text have ids of their own if special tokens are allowed.
     """
     import tiktoken
 
@@ -44,9 +45,9 @@ def byte_level_encoder(vocabulary: bytes):
     others = [b for b in range(256) if b not in set(printable)]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     model = json.loads(vocabulary)
-    special = {t["content"] for t in model.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
     ranks = {bytes(byte_of[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def piece_starts(n_tokens: int, max_tokens: int) -> list[int]:
@@ -70,7 +71,7 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, max_tokens: int = 1024, end
         for batch in small_slices(batches):
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.array([*encoder.encode_ordinary(text or ""), end_id], dtype="<u4")
+                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
                 starts = piece_starts(len(ids), max_tokens)
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), block, int(used[b - a])))

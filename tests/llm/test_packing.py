@@ -61,7 +61,7 @@ def best_fit_decreasing(lengths: list[int], size: int) -> int:
 
 def test_round_trip(spark, vocabulary):
     rng = random.Random(2)
-    rows = [(i, prose(rng, rng.choice([3, 20, 90, 300, 700]))) for i in range(400)] + [(900, "tabs\t\tand  spaces   \n\n 12345 it's ÄÖ 中文 🙂")]
+    rows = [(i, prose(rng, rng.choice([3, 20, 90, 300, 700]))) for i in range(400)] + [(900, "tabs\t\tand  spaces   \n\n 12345 it's ÄÖ 中文 🙂"), (901, "see <|endoftext|> here<|endoftext|><|endoftext|>\n<|endoftext")]  # made up, with an added token
     n = check(pack_documents(doc_table(spark, rows).repartition(4), vocabulary), rows, vocabulary, 1024)
     lengths = [r["length"] for r in pack_documents(doc_table(spark, rows), vocabulary).collect()]
     assert n <= best_fit_decreasing(lengths, 1024)
