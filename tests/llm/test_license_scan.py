@@ -1,4 +1,4 @@
-"""Licence phrases against a plain search, and notices against a comparison with every line."""
+"""Licence phrases against a plain search, and notices against a comparison with every line and line break."""
 
 from __future__ import annotations
 
@@ -20,12 +20,19 @@ def expected(rows):
         words = words_of(text)
         places = [(k, label) for label, p in PHRASES.items() for k in range(len(words)) if tuple(words[k : k + len(p)]) == p]
         labels, notices, share = {label for _, label in places}, set(), 1.0 if places else 0.0
-        for line in (text or "").split("\n"):
-            held = set(words_of(line))
-            best = max((len(held & s), len(held & s) / len(s), label) for label, s in ((label, set(t.split())) for label, t in NOTICES) if len(held & s) >= 0.9 * len(s)) if any(len(held & set(t.split())) >= 0.9 * len(set(t.split())) for _, t in NOTICES) else None
-            if best:
-                notices.add(best[2])
-                share = max(share, best[1])
+        lines = [words_of(line) for line in (text or "").split("\n")]
+        reach = max(len(t.split()) for _, t in NOTICES)
+        blocks = lines + [sum(lines[:k], [])[-reach:] + sum(lines[k:], [])[:reach] for k in range(1, len(lines))]
+        for held in map(set, blocks):
+            reached = [(held & s, len(held & s) / len(s), label) for label, s in ((label, set(t.split())) for label, t in NOTICES) if len(held & s) >= 0.9 * len(s)]
+            for common, part, label in reached:
+                if not any(common < other for other, *_ in reached):
+                    notices.add(label)
+                    share = max(share, part)
+        for label, notice in NOTICES:
+            if f" {notice} " in f" {' '.join(words)} ":
+                notices.add(label)
+                share = 1.0
         at = [k for k, _ in places]
         found.append((doc_id, len(words), len(places), min(at, default=None), max(at, default=None), ",".join(sorted(labels)), ",".join(sorted(labels | notices)), round(share, 9)))
     return sorted(found, key=str)
@@ -50,6 +57,18 @@ def test_equals_a_plain_search(spark):
     assert got(scan_licenses(doc_table(spark, rows))) == expected(rows)
 
 
+def test_wrapped_notices_and_several_in_a_line(spark):
+    texts = {
+        1: "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        2: "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated documentation files",
+        3: "Licensed under CC BY 4.0. Copyright, all rights reserved.",
+        4: "Text: licensed under CC BY-SA 4.0. Pictures: licensed under CC BY 4.0.",
+        5: "Licensed under CC BY-SA 4.0",
+    }
+    found = {r["doc_id"]: r["labels"] for r in scan_licenses(doc_table(spark, texts)).collect()}
+    assert found == {1: "bsd", 2: "mit", 3: "cc-by,reserved", 4: "cc-by,cc-by-sa", 5: "cc-by-sa"}
+
+
 def test_odd_rows_and_empty_table(spark):
     assert got(scan_licenses(doc_table(spark, odd_rows()))) == expected(odd_rows())
     assert scan_licenses(doc_table(spark, odd_rows()).where("false")).count() == 0
