@@ -4,7 +4,8 @@ Every word has a score: the log-odds of toxic against clean documents, under a D
 proportional to how common the word is in both. Words that say nothing cost a little. The passages
 of a text are its maximum-scoring segments, found in one scan. How surprising a segment's score is in
 clean text of the same length follows an extreme-value law, whose two parameters are fitted on clean
-documents; the surprise of all passages together is turned into a probability by a logistic curve.
+documents. A logistic curve turns the surprise of the strongest passage into a probability. Only
+passages that make a text count as toxic by themselves are reported.
 """
 
 from __future__ import annotations
@@ -23,6 +24,12 @@ from lakeloom.llm.common import WordTable, bounded_sample, staged, table
 
 WORDS = re.compile(r"\w+")
 
+# A text with this probability or more counts as toxic.
+TOXIC = 0.3
+
+# Words say something about a text if they are this many times as common in toxic documents.
+LEAST_ODDS = 2.0
+
 # A word that was never seen gets the score of its longest beginning that was; shorter ones say
 # too little about it.
 SHORTEST_STEM = 4
@@ -46,20 +53,24 @@ class ToxicityModel:
     decay: float = 1.0
     rate: float = 1.0
     slope: float = 1.0
-    shift: float = 0.0
+    shift: float = -30.0
 
     def table(self) -> WordTable:
         return WordTable(lambda word: next((self.words[s] for s in stems(word.lower()) if s in self.words), 0.0))
 
-    def surprise(self, passages: list[tuple[int, int, float]], n_words: int) -> float:
-        """Minus the log of how many such passages clean text of this length would hold, summed over
-        the passages that it would hold less than one of."""
-        expected = math.log(self.rate * max(n_words, 1))
-        return sum(max(0.0, self.decay * score - expected) for _, _, score in passages)
+    def surprise(self, score: float, n_words: int) -> float:
+        """Minus the log of how many passages of this score or more clean text of this length would hold;
+        0 if that is one or more."""
+        return max(0.0, self.decay * score - math.log(self.rate * max(n_words, 1)))
 
     def probability(self, surprise: float) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * surprise + self.shift))))
 
+    def judge(self, passages: list[tuple[int, int, float]], n_words: int) -> tuple[float, list[tuple[int, int, float]]]:
+        """The probability that a text is toxic, and its passages that would be enough for that alone."""
+        chances = [self.probability(self.surprise(score, n_words)) for _, _, score in passages]
+        return max(chances, default=self.probability(0.0)), [p for p, chance in zip(passages, chances) if chance >= TOXIC]
+
 
 def maximal_segments(scored: list[tuple[int, float]], neutral: float) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments as (first word, last word, score), by one scan.
@@ -122,15 +133,17 @@ def word_counts(labelled: DataFrame, n_toxic: int, n_clean: int, min_docs: int)
 
 
 def log_odds(counts: dict[str, tuple[int, int]], n_toxic: int, n_clean: int, prior: float, least_z: float) -> dict[str, float]:
-    """Log-odds with a Dirichlet prior of ``prior`` documents spread as the word is over both
-    classes; only those ``least_z`` standard errors above even odds are kept."""
+    """Log-odds with a Dirichlet prior of ``prior`` documents spread as the word is over both classes.
+
+    Only those are kept that are surely :data:`LEAST_ODDS` times as likely there: they lie ``least_z`` standard
+    errors above that."""
     kept = {}
     for word, (toxic, clean) in counts.items():
         share = (toxic + clean) / (n_toxic + n_clean)
         a, b = toxic + prior * share, clean + prior * share
         no_a, no_b = n_toxic + prior - a, n_clean + prior - b
         odds = math.log(a / no_a) - math.log(b / no_b)
-        if odds / math.sqrt(1 / a + 1 / no_a + 1 / b + 1 / no_b) >= least_z:
+        if odds - math.log(LEAST_ODDS) >= least_z * math.sqrt(1 / a + 1 / no_a + 1 / b + 1 / no_b):
             kept[word] = odds
     return kept
 
@@ -140,7 +153,7 @@ def decay_of(scores: np.ndarray, weights: np.ndarray) -> float:
     low, high = 0.0, 20.0
     for _ in range(60):
         middle = (low + high) / 2
-        low, high = (middle, high) if (weights * np.exp(middle * scores)).sum() < 1 else (low, middle)
+        low, high = (middle, high) if (weights * np.exp(np.minimum(middle * scores, 700))).sum() < 1 else (low, middle)
     return low or 1e-6
 
 
@@ -159,16 +172,16 @@ def logistic_fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, min_docs: int = 5, prior: float = 20.0, least_z: float = 2.5, neutral: float = -0.05) -> ToxicityModel:
     """Learn from documents whose ``labels`` row has ``toxic`` 0 or 1.
 
-    At most about ``max_rows`` labelled documents are used, picked by a hash of their id. Four
+    At most about ``max_rows`` labelled documents are used, picked by a hash of their id, and copies count once. Four
     fifths give the word scores, the rest the extreme-value law and the logistic curve; if one of the
     two parts lacks toxic or clean documents, all give both. A document labelled both ways counts as
-    toxic. Without labels of both kinds nothing is learned: every score is one half, and no text has
+    toxic. Without labels of both kinds nothing is learned: every score is close to 0, and no text has
     passages.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     # The sample is bounded by max_rows, so each task can hold its ids and labels.
     chosen = F.broadcast(bounded_sample(labels, "doc_id", max_rows))
-    sample = staged(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id"), "labelled")
+    sample = staged(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id").dropDuplicates(["text", "toxic"]), "labelled")
     held = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(5)) == 0
     parts = {(r["held"], r["toxic"]): r["count"] for r in sample.groupBy(held.alias("held"), "toxic").count().collect()}
     if len({toxic for _, toxic in parts}) < 2:
@@ -196,7 +209,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, min
     lengths = np.array([max(r["n_words"], 1) for r in clean])
     rate = max(len(clean), 1) / max(float((lengths * np.exp(-decay * tops)).sum()), 1.0)
     model = ToxicityModel(model.words, neutral, decay, rate)
-    surprise = np.array([model.surprise([(0, 0, s) for s in r["scores"]], r["n_words"]) for r in rows])
+    surprise = np.array([model.surprise(max(r["scores"]), r["n_words"]) if r["scores"] else 0.0 for r in rows])
     slope, shift = logistic_fit(surprise, np.array([float(r["toxic"]) for r in rows]))
     return ToxicityModel(model.words, neutral, decay, rate, slope, shift)
 
@@ -213,22 +226,22 @@ def toxic_passages(spark: SparkSession, model: ToxicityModel):
         for texts in batches:
             rows = []
             for text in texts:
-                found, n_words = passages_of(text.as_py(), scores, model.neutral)
-                rows.append((model.probability(model.surprise(found, n_words)), [dict(zip(("first_word", "last_word", "score"), p)) for p in found]))
+                score, found = model.judge(*passages_of(text.as_py(), scores, model.neutral))
+                rows.append((score, [dict(zip(("first_word", "last_word", "score"), p)) for p in found]))
             yield pa.array([{"score": s, "passages": p} for s, p in rows], type=kind)
 
     return scored(F.col("text").cast("string"))
 
 
-def is_toxic(found):
-    """Whether a text counts as toxic, from its :func:`toxic_passages`: it has any, and scores 0.3 or more."""
-    return (F.size(found["passages"]) > 0) & (found["score"] >= 0.3)
+def is_toxic(score):
+    """Whether a text with this score counts as toxic."""
+    return score >= TOXIC
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score, passages`` for every row: the score lies between 0 and 1, and each passage
-    has the numbers of its first and last word and its own score. Null and empty texts have no
-    passage and the lowest score. Repeated rows and null ids give a row each; further columns are
+    has the numbers of its first and last word and its own score. A text has passages exactly if it counts as
+    toxic. Null and empty texts have no passage and the lowest score. Repeated rows and null ids give a row each; further columns are
     ignored."""
     return docs.select("doc_id", toxic_passages(docs.sparkSession, model).alias("found")).select("doc_id", "found.*")
 
@@ -246,4 +259,4 @@ def training_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of all documents, and which count as toxic."""
     scored = score_toxicity(table(spark, sf_dir, "documents"), training_model(spark, sf_dir))
-    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", is_toxic({c: F.col(c) for c in ("score", "passages")}).cast("int").alias("predicted"), "passages")
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", is_toxic(F.col("score")).cast("int").alias("predicted"), "passages")

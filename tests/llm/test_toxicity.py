@@ -4,11 +4,13 @@
 
 from __future__ import annotations
 
+import os
 import random
+import zlib
 
 import pytest
 
-from lakeloom.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from lakeloom.llm.toxicity import document_toxicity, fit_toxicity, maximal_segments, score_toxicity
 from tests.llm.texts import doc_table, odd_rows, prose
 
 TOXIC = ["grobnak", "vilfesh", "murdax", "snurgle"]
@@ -50,6 +52,23 @@ def test_held_out_accuracy(fitted):
     assert sum((r["score"] >= 0.3) == bool(labels[r["doc_id"]]) for r in rows) >= 0.98 * len(rows)
 
 
+def test_clean_documents_have_no_passages(fitted):
+    docs, labels, model = fitted
+    rows = score_toxicity(docs, model).collect()
+    assert all(bool(r["passages"]) == (r["score"] >= 0.3) for r in rows)
+    assert sum(bool(r["passages"]) for r in rows if not labels[r["doc_id"]]) <= 0.02 * len(rows)
+
+
+def test_stored_documents(spark, sf_small):
+    folder = os.path.join(os.path.dirname(sf_small), "sf0.1")
+    rows = document_toxicity(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("toxic is not null").select("doc_id", "held_out", "score", "predicted", "toxic").collect()
+    assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 4 == 2) and r["predicted"] == (r["score"] >= 0.3) for r in rows)
+    toxic, clean = ([r["score"] for r in rows if r["held_out"] and r["toxic"] == kind] for kind in (1, 0))
+    wins = sum((a > b) + (a == b) / 2 for a in toxic for b in clean)
+    assert wins >= 0.95 * len(toxic) * len(clean)
+    assert sum(s >= 0.3 for s in toxic) >= 0.85 * len(toxic) and sum(s >= 0.3 for s in clean) <= 0.02 * len(clean)
+
+
 def test_learns_words_from_few_toxic_documents(spark):
     rng = random.Random(7)
     toxic = {i: i % 20 == 0 for i in range(1000)}
@@ -68,5 +87,5 @@ def test_odd_rows(spark, fitted):
 def test_nothing_to_learn_from(spark, fitted):
     docs = fitted[0]
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
-    assert {r["score"] for r in score_toxicity(docs.limit(3), model).collect()} == {0.5}
+    assert all(r["score"] < 0.01 and not r["passages"] for r in score_toxicity(docs.limit(3), model).collect())
     assert score_toxicity(docs.where("false"), model).count() == 0
