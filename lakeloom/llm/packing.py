@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -28,6 +29,9 @@ from lakeloom.llm.common import arrow_batch, small_slices, staged, table
 # The split pattern of byte-level BPE vocabularies of the 50,257-token kind.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The split pattern takes too much memory on longer runs of white space.
+LONG_BLANK = re.compile(r"\s{4096}")
+
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, block long, slot long"
 
 
@@ -50,6 +54,20 @@ def byte_level_encoder(vocabulary: bytes):
     return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def any_text_encoder(vocabulary: bytes):
+    """The ``tokenizers`` library's own encoder: slower, but fit for any text."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_buffer(vocabulary)
+
+
+def token_ids(text: str, vocabulary: bytes) -> list[int]:
+    if LONG_BLANK.search(text):
+        return any_text_encoder(vocabulary).encode(text, add_special_tokens=False).ids
+    return byte_level_encoder(vocabulary).encode(text, allowed_special="all")
+
+
 def piece_starts(n_tokens: int, max_tokens: int) -> list[int]:
     """Where the pieces of a document start: all have ``max_tokens`` tokens but for the first,
     which may be shorter."""
@@ -66,12 +84,11 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, max_tokens: int = 1024, end
     out = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32())] + [(c, pa.int64()) for c in ("start", "length", "ids_crc32", "block", "slot")])
 
     def encode(batches):
-        encoder = byte_level_encoder(shared.value)
         block, used = TaskContext.get().partitionId(), np.zeros(max_tokens + 1, dtype=np.int64)
         for batch in small_slices(batches):
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.array([*token_ids(text or "", shared.value), end_id], dtype="<u4")
                 starts = piece_starts(len(ids), max_tokens)
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), block, int(used[b - a])))

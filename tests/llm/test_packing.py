@@ -92,3 +92,9 @@ def test_plan_uses_up_the_histogram(seed):
         assert sum(pattern) <= 64
         np.add.at(used, list(pattern), count)
     assert (used == histogram).all()
+
+
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_very_long_white_space(spark, vocabulary, blank):
+    rows = [(1, "one" + blank * 2_000_000 + "word"), (2, "short")]
+    check(pack_documents(doc_table(spark, rows), vocabulary, 1024), rows, vocabulary, 1024)
