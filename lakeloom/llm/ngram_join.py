@@ -19,7 +19,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lakeloom.llm.common import WordTable, small_slices, staged, table
 from lakeloom.operators.components import component_labels
@@ -117,7 +116,7 @@ def arrow_rows(**columns) -> pa.RecordBatch:
 
 
 def linkable_sets(texts: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
-    """The distinct sets that may be linked to another one: ``doc_id, key, ngrams``.
+    """The distinct sets that may be linked to another one: ``row_id, key, ngrams``, each from one of its rows.
 
     A set with more n-grams of its own than (100 - percent) % of its size is linked with nothing. Counting
     only the n-grams with the smallest hashes, twice that share of them, rules out nearly all such
@@ -135,29 +134,31 @@ def linkable_sets(texts: DataFrame, rows: DataFrame, n: int, percent: int) -> Da
 
     held = texts.select("text").mapInArrow(deal, "ngram long, key long").groupBy("ngram").agg(F.min("key").alias("key"), F.max("key").alias("last"))
     own = held.where("key = last").groupBy("key").agg(F.count("*").alias("own"))
-    distinct = rows.where("key is not null").groupBy("key", "n_ngrams").agg(F.min("doc_id").alias("doc_id"))
-    chosen = distinct.join(own, "key", "left").where(F.coalesce("own", F.lit(0)) <= F.col("n_ngrams") * own_share).select("doc_id", "key")
+    distinct = rows.where("key is not null").groupBy("key", "n_ngrams").agg(F.min("row_id").alias("row_id"))
+    chosen = distinct.join(own, "key", "left").where(F.coalesce("own", F.lit(0)) <= F.col("n_ngrams") * own_share).select("row_id", "key")
 
     def sets_of(batches):
         for batch in small_slices(batches):
             sets = [ngram_set(text.as_py(), n) for text in batch["text"]]
             fits = pa.array([set_key(s) == k for s, k in zip(sets, batch["key"].to_pylist())])
-            yield arrow_rows(doc_id=batch["doc_id"], key=batch["key"], ngrams=pa.array([s.tobytes() for s in sets], pa.binary())).filter(fits)
+            yield arrow_rows(row_id=batch["row_id"], key=batch["key"], ngrams=pa.array([s.tobytes() for s in sets], pa.binary())).filter(fits)
 
-    return staged(texts.join(chosen, "doc_id").select("doc_id", "key", "text").mapInArrow(sets_of, "doc_id long, key long, ngrams binary"), "linkable-sets")
+    return staged(texts.join(chosen, "row_id").select("row_id", "key", "text").mapInArrow(sets_of, "row_id long, key long, ngrams binary"), "linkable-sets")
 
 
 def linked_sets(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's ``doc_id, n_ngrams, key`` and, for each key that is linked to another, the smallest
-    ``doc_id`` of its group."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
+    """Every row's ``doc_id, text_key, n_ngrams, key`` and, for each key that is linked to another, the
+    ``family`` they form."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"))
+    # Rows without an id are told apart by their text.
+    texts = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text").withColumn("row_id", F.coalesce("doc_id", "text_key"))
 
     def describe(batches):
         for batch in small_slices(batches):
             sets = [ngram_set(text.as_py(), n) for text in batch["text"]]
-            yield arrow_rows(doc_id=batch["doc_id"], n_ngrams=pa.array(map(len, sets), pa.int64()), key=pa.array(map(set_key, sets), pa.int64()))
+            yield arrow_rows(**{c: batch[c] for c in ("doc_id", "text_key", "row_id")}, n_ngrams=pa.array(map(len, sets), pa.int64()), key=pa.array(map(set_key, sets), pa.int64()))
 
-    rows = staged(texts.mapInArrow(describe, "doc_id long, n_ngrams long, key long"), "ngram-sets")
+    rows = staged(texts.mapInArrow(describe, "doc_id long, text_key long, row_id long, n_ngrams long, key long"), "ngram-sets")
     sets = linkable_sets(texts, rows, n, percent)
 
     def deal(batches):
@@ -166,9 +167,11 @@ def linked_sets(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataF
             keys = np.repeat(batch["key"].to_numpy(), [len(p) for p in parts])
             yield arrow_rows(part=pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)), key=pa.array(keys))
 
-    before = F.lag("key").over(Window.partitionBy("part").orderBy("key"))
-    alike = sets.select("key", "ngrams").mapInArrow(deal, "part long, key long").withColumn("other", before)
-    alike = staged(alike.where("key <> other").select("key", "other").distinct(), "equal-parts")
+    # All sets of a part are linked to the least one. That is aggregated before the shuffle, and the join
+    # reads files, so that Spark can split a part that very many sets have.
+    parts = staged(sets.select("key", "ngrams").mapInArrow(deal, "part long, key long"), "set-parts")
+    least = staged(parts.groupBy("part").agg(F.min("key").alias("other"), F.max("key").alias("last")).where("other < last").drop("last"), "least-keys")
+    alike = staged(parts.join(least, "part").where("key <> other").select("key", "other").distinct(), "equal-parts")
     families = component_labels(alike, "key", "other", "family").withColumnRenamed("node", "key")
     members = staged(sets.join(families, "key"), "families")
 
@@ -177,7 +180,7 @@ def linked_sets(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataF
     own = F.pmod(F.xxhash64("key"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != own) | (F.col("blocks") == 1))
     cells = F.transform(others, lambda b: F.struct(F.least(b, own).alias("a"), F.greatest(b, own).alias("b")))
-    matrix = members.join(blocks, "family").select("doc_id", "family", F.explode(cells).alias("cell"), "ngrams").select("family", "cell.*", "doc_id", "ngrams")
+    matrix = members.join(blocks, "family").select("key", "family", F.explode(cells).alias("cell"), "ngrams").select("family", "cell.*", "key", "ngrams")
 
     def compare(batches):
         held: list[tuple[int, bytes]] = []
@@ -187,22 +190,30 @@ def linked_sets(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataF
             ids = np.array([i for i, _ in held], dtype=np.int64)
             group = block_groups([np.frombuffer(s, dtype=np.uint64) for _, s in held], percent)
             linked = group != np.arange(len(ids))
-            return arrow_rows(doc_id=pa.array(ids[linked]), other=pa.array(ids[group[linked]]))
+            return arrow_rows(key=pa.array(ids[linked]), other=pa.array(ids[group[linked]]))
 
         for batch in batches:
-            for *cell, doc_id, ngrams in zip(*(batch[c].to_pylist() for c in ("family", "a", "b", "doc_id")), batch["ngrams"]):
+            for *cell, key, ngrams in zip(*(batch[c].to_pylist() for c in ("family", "a", "b", "key")), batch["ngrams"]):
                 if cell != current and held:
                     yield groups()
                     held = []
                 current = cell
-                held.append((doc_id, ngrams.as_py()))
+                held.append((key, ngrams.as_py()))
         if held:
             yield groups()
 
-    dealt = matrix.repartition("family", "a", "b").sortWithinPartitions("family", "a", "b", "doc_id")
-    links = staged(dealt.mapInArrow(compare, "doc_id long, other long"), "ngram-links")
-    groups = component_labels(links, "doc_id", "other", "component_id").withColumnRenamed("node", "doc_id")
-    return rows, members.select("doc_id", "key").join(groups, "doc_id").select("key", "component_id")
+    dealt = matrix.repartition("family", "a", "b").sortWithinPartitions("family", "a", "b", "key")
+    links = staged(dealt.mapInArrow(compare, "key long, other long"), "ngram-links")
+    return rows, component_labels(links, "key", "other", "family").withColumnRenamed("node", "key")
+
+
+def row_groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """As :func:`ngram_groups`, with the ``text_key`` of each row, a hash of its text."""
+    rows, linked = linked_sets(docs, n, percent)
+    first = staged(rows.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first")).join(linked, "key", "left").select("key", "first", F.coalesce("family", "key").alias("family")), "set-groups")
+    least = staged(first.groupBy("family").agg(F.min("first").alias("component_id"), F.count("*").alias("sets")).where("sets > 1").drop("sets"), "group-ids")
+    named = first.join(least, "family", "left").select("key", F.coalesce("component_id", "first").alias("component_id"))
+    return rows.join(staged(named, "named-sets"), "key", "left").select("doc_id", "text_key", F.col("n_ngrams").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
@@ -214,16 +225,18 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     set and are linked with nothing. A row without ``doc_id`` takes part in links by its text, but
     never names a group. Further columns are ignored.
     """
-    rows, linked = linked_sets(docs, n, percent)
-    first = staged(rows.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first")).join(linked, "key", "left").select("key", F.coalesce("component_id", "first").alias("component_id")), "set-groups")
-    return rows.join(first, "key", "left").select("doc_id", F.col("n_ngrams").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return row_groups(docs, n, percent).drop("text_key")
 
 
 def one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` with the smallest ``doc_id`` of their group, with all their columns."""
-    groups = ngram_groups(docs, n, percent)
-    dropped = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The rows of ``docs`` with the smallest ``doc_id`` of their group, with all their columns.
+
+    A row goes only if its own text belongs to a group with a smaller id, even if other rows have its id.
+    Rows without an id go if a document with one is in their group, and stay otherwise."""
+    dropped = row_groups(docs, n, percent).where("component_id is not null and (doc_id is null or component_id < doc_id)")
+    dropped = dropped.select(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_text")).distinct()
+    text_key = F.xxhash64(docs["text"].cast("string").cast("binary"))
+    return docs.join(dropped, docs["doc_id"].cast("long").eqNullSafe(F.col("dropped_id")) & (text_key == F.col("dropped_text")), "left_anti")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -71,3 +71,26 @@ def test_one_document_of_each_group_stays(spark):
     kept = one_per_group(docs)
     assert {r["doc_id"] for r in kept.collect()} == {3, 9, 10, 11}
     assert sorted(kept.columns) == sorted(docs.columns)
+
+
+def test_rows_without_an_id_link_others(spark):
+    words = prose(random.Random(6), 400).split()
+    texts = [" ".join(words[k : k + 300]) for k in (0, 12, 24)]
+    rows = [(7, texts[0]), (None, texts[1]), (None, texts[1]), (9, texts[2]), (None, "x y z"), (None, "x y z")]
+    assert groups([rows[0], rows[3]], 5, 90) != groups(rows, 5, 90)
+    assert got(ngram_groups(doc_table(spark, rows), 5, 90)) == groups(rows, 5, 90)
+
+
+def test_a_unique_text_stays_whatever_its_id(spark):
+    rng = random.Random(9)
+    text = prose(rng, 100)
+    rows = [(1, text), (5, text + " more"), (5, prose(rng, 80)), (5, None), (None, text), (None, "alone"), (None, None)]
+    kept = sorted(((r["doc_id"], r["text"]) for r in one_per_group(doc_table(spark, rows)).collect()), key=str)
+    assert kept == sorted([rows[0], *rows[2:4], *rows[5:]], key=str)
+
+
+def test_a_part_that_very_many_sets_have_is_one_group(spark):
+    rng = random.Random(2)
+    text = prose(rng, 120)
+    rows = [(i, text + f" {i} end") for i in range(10, 3_000)]
+    assert {r["component_id"] for r in ngram_groups(doc_table(spark, rows)).collect()} == {10}
