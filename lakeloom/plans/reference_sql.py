@@ -524,7 +524,26 @@ UNION ALL SELECT 'current', changeid, operation, {_cols('l', CUSTOMER.columns)}
 """
 
 
+def changed_partitions(spec: TableSpec) -> str:
+    """What a refresh for the appended keys alone changes in each partition of current."""
+    unseen = unseen_source_rows(spec, f"{spec.name}_source", f"{spec.name}_history")
+    newest = latest_rows(spec, history_after_incremental(spec))
+    newest = f"SELECT n.* FROM ({newest}) n WHERE EXISTS (SELECT 1 FROM ({unseen}) u WHERE {_eq('u', 'n', spec.keys)})"
+    before, after, p = table(spec, "current"), merged(spec, table(spec, "current"), newest), spec.partition_by
+    return f"""
+SELECT '{spec.name}' AS table_name, {p} AS partition_value, sum(added)::BIGINT AS rows_added, sum(removed)::BIGINT AS rows_removed,
+    sum(held)::BIGINT AS row_count, sum(added) + sum(removed) > 0 AS rewritten
+FROM (
+    SELECT {p}, 1 AS added, 0 AS removed, 0 AS held FROM (({after}) EXCEPT ALL ({before}))
+    UNION ALL SELECT {p}, 0, 1, 0 FROM (({before}) EXCEPT ALL ({after}))
+    UNION ALL SELECT {p}, 0, 0, 1 FROM ({after})
+) GROUP BY {p}"""
+
+
+CURRENT_PARTITIONS_CHANGED = per_table(lambda name, spec: changed_partitions(spec))
+
 ALL: dict[str, str] = {
+    "lake_delta_run": CURRENT_PARTITIONS_CHANGED,
     "customer_history_full": CUSTOMER_HISTORY_AFTER_FULL_LOAD,
     "address_history_full": ADDRESS_HISTORY_AFTER_FULL_LOAD,
     "customeraddress_history_full": CUSTOMERADDRESS_HISTORY_AFTER_FULL_LOAD,

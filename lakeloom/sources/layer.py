@@ -165,13 +165,14 @@ class Layer:
         return out
 
     # --------------------------------------------------------------- write
-    def write_segment(self, df: DataFrame) -> Segment:
-        """Write ``df`` into a new, unpublished segment folder."""
+    def write_segment(self, df: DataFrame, arranged: bool = False) -> Segment:
+        """Write ``df`` into a new, unpublished segment folder. ``arranged``: its tasks hold the rows as
+        the files should."""
         seg_id = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:10]}"
         path = f"{self.root}/segment={seg_id}"
         rows = df.select(*self.spec.columns)
         writer = rows
-        if self.partition_by:
+        if self.partition_by and not arranged:
             # Group each partition value's rows into few tasks so that every output folder gets
             # a few large files; adaptive execution still splits a value that is too big.
             writer = rows.hint("rebalance", self.partition_by)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from lakeloom.plans import current_jobs, dimension, facts, history_jobs, lake, maintenance, misc_jobs, quality, reports, stream_jobs
+from lakeloom.plans import current_jobs, dimension, facts, history_jobs, lake, maintenance, misc_jobs, partial, quality, reports, stream_jobs
 
-MODULES = (history_jobs, current_jobs, reports, quality, dimension, lake, misc_jobs, stream_jobs, facts, maintenance)
+MODULES = (history_jobs, current_jobs, reports, quality, dimension, lake, misc_jobs, stream_jobs, facts, maintenance, partial)
 
 
 def job(name: str):

@@ -42,7 +42,7 @@ def _refresh_conflicts(con, table: str, after_incremental: bool = False) -> bool
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql_odd(spark, odd, name):
     con = duck(odd)
-    if name == "lake_incremental_run":
+    if name in ("lake_incremental_run", "lake_delta_run"):
         fails = any(_refresh_conflicts(con, t, after_incremental=True) for t in reference_sql.TABLES)
     elif name == "lake_entry_dispatch":
         fails = _refresh_conflicts(con, "customer", after_incremental=True)
