@@ -12,7 +12,9 @@ With ``--table all`` the whole lake under ``--lake`` is run from the snapshot fo
 ``--snapshots`` (``<table>_source.parquet`` for each table), in mode ``incremental``,
 ``full`` or ``bootstrap``.
 
-With ``--jdbc-url`` and ``--jdbc-table`` the source is read from a database.
+With ``--jdbc-url`` and ``--jdbc-table`` the source is read from a database. With ``--table all`` and
+``--jdbc-url`` the whole lake is; the tables are called ``customer``, ``address`` and ``customeraddress`` there, or
+as ``--jdbc-table`` says with ``{}`` in place of that name (``sales.{}``).
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--mode", required=True, choices=MODES)
     p.add_argument("--source", help="Parquet dataset of the source snapshot (or the dataset to adopt)")
     p.add_argument("--jdbc-url", help="read the source from this database instead; user and password come from JDBC_USER and JDBC_PASSWORD")
-    p.add_argument("--jdbc-table", help="table to read with --jdbc-url")
+    p.add_argument("--jdbc-table", help="table to read with --jdbc-url; with --table all a pattern such as sales.{}")
     p.add_argument("--jdbc-ranges", type=int, default=8, help="parallel connections of a database read")
     p.add_argument("--history", help="root folder of the history layer")
     p.add_argument("--current", help="root folder of the current layer")
@@ -52,14 +54,19 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     return p.parse_args(argv)
 
 
+def read_database(spark: SparkSession, args: argparse.Namespace, spec: TableSpec, table: str) -> DataFrame:
+    """A database table. Fails if a declared column is missing or has another type."""
+    names = {"user": "JDBC_USER", "password": "JDBC_PASSWORD"}
+    properties = {k: os.environ[v] for k, v in names.items() if v in os.environ}
+    return read_jdbc_in_ranges(spark, args.jdbc_url, table, spec, args.jdbc_ranges, properties)
+
+
 def read_source(spark: SparkSession, args: argparse.Namespace, spec: TableSpec) -> DataFrame:
     """The source snapshot, from files or a database. Fails if a declared column is missing."""
     if args.jdbc_url:
         if not args.jdbc_table:
             raise SystemExit("--jdbc-url needs --jdbc-table")
-        names = {"user": "JDBC_USER", "password": "JDBC_PASSWORD"}
-        properties = {k: os.environ[v] for k, v in names.items() if v in os.environ}
-        return read_jdbc_in_ranges(spark, args.jdbc_url, args.jdbc_table, spec, args.jdbc_ranges, properties)
+        return read_database(spark, args, spec, args.jdbc_table)
     if not args.source:
         raise SystemExit(f"--mode {args.mode} needs --source or --jdbc-url")
     check_schema(spark.read.parquet(args.source), spec)
@@ -99,13 +106,16 @@ def dispatch(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def dispatch_lake(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Run every table through both layers from a snapshot folder."""
-    if args.mode not in RUN_MODES or not args.snapshots or not args.lake:
-        raise SystemExit(f"--table all needs --snapshots, --lake and a mode in {RUN_MODES}")
-    snapshots = SnapshotFolder(spark, args.snapshots)
-    for name, spec in TABLES.items():
-        check_schema(snapshots.raw(f"{name}_source"), spec)
-    sources = {name: snapshots.table(spec, "source") for name, spec in TABLES.items()}
+    """Run every table through both layers, from a snapshot folder or a database."""
+    if args.mode not in RUN_MODES or not (args.snapshots or args.jdbc_url) or not args.lake:
+        raise SystemExit(f"--table all needs --snapshots or --jdbc-url, --lake and a mode in {RUN_MODES}")
+    if args.jdbc_url:
+        sources = {name: read_database(spark, args, spec, (args.jdbc_table or "{}").format(name)) for name, spec in TABLES.items()}
+    else:
+        snapshots = SnapshotFolder(spark, args.snapshots)
+        for name, spec in TABLES.items():
+            check_schema(snapshots.raw(f"{name}_source"), spec)
+        sources = {name: snapshots.table(spec, "source") for name, spec in TABLES.items()}
     counts = run_lake(Lake(spark, args.lake), sources, args.mode)
     rows = {f"{r.table_name}_{r.layer}": r.row_count for r in counts.collect()}
     return {"table": "all", "mode": args.mode, "rows": rows}

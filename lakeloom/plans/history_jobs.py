@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.plans.context import JobRun
 from lakeloom.plans.loads import load_full, load_incremental
+from lakeloom.sources.seen_pairs import SeenPairs
 from lakeloom.spec import ADDRESS, CUSTOMER, CUSTOMERADDRESS, TableSpec
 
 SEED_ROWS = 10
@@ -41,13 +42,15 @@ def customeraddress_history_seed(spark: SparkSession, folder: str) -> DataFrame:
     return history_full(spark, folder, CUSTOMERADDRESS, limit=SEED_ROWS)
 
 
-def history_incremental(spark: SparkSession, folder: str, spec: TableSpec, runs: int = 1) -> DataFrame:
-    """Append the source rows with an unseen (key, version) to the given history, ``runs`` times."""
+def history_incremental(spark: SparkSession, folder: str, spec: TableSpec, runs: int = 1, bucketed: bool = False) -> DataFrame:
+    """Append the source rows with an unseen (key, version) to the given history, ``runs`` times.
+    ``bucketed``: keep history's pairs in a bucketed table."""
     run = JobRun(spark, folder, f"{spec.name}-history-incremental")
     history = run.adopt(spec, "history")
     source = run.source(spec)
+    seen = SeenPairs(history, buckets=8) if bucketed else None
     for _ in range(runs):
-        load_incremental(source, history)
+        load_incremental(source, history, seen)
     return history.read()
 
 
@@ -63,6 +66,11 @@ def customeraddress_history_incremental(spark: SparkSession, folder: str) -> Dat
     return history_incremental(spark, folder, CUSTOMERADDRESS)
 
 
+def address_history_incremental_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """The incremental address load, which reads history's pairs from a bucketed table instead of shuffling them."""
+    return history_incremental(spark, folder, ADDRESS, bucketed=True)
+
+
 def history_incremental_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Two incremental customer loads from one source: the second adds only the rows with a NULL
     key or version, which can never match."""

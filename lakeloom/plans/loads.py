@@ -21,6 +21,7 @@ from lakeloom.errors import MergeConflictError
 from lakeloom.operators.merge import MergeMaps, check_no_conflicts, upsert
 from lakeloom.operators.versions import latest, new_versions
 from lakeloom.sources.layer import Layer, PendingCommit
+from lakeloom.sources.seen_pairs import SeenPairs
 from lakeloom.spec import TableSpec
 
 
@@ -44,17 +45,18 @@ def load_full(source: DataFrame, history: Layer, limit: int | None = None) -> in
     return stage_full(source, history, limit).publish()
 
 
-def stage_incremental(source: DataFrame, history: Layer) -> PendingCommit:
+def stage_incremental(source: DataFrame, history: Layer, seen: SeenPairs | None = None) -> PendingCommit:
+    """``seen``: history's pairs in a bucketed table, which spares the load a shuffle of all of them."""
     spec = history.spec
     base = history.require().latest_version()
-    existing = history.read(base)
+    existing = seen.read(base) if seen else history.read(base)
     fresh = new_versions(source.select(*spec.columns), existing, spec.keys, spec.version)
     return history.stage(fresh, "append", _info("incremental", spec), base_version=base)
 
 
-def load_incremental(source: DataFrame, history: Layer) -> int:
+def load_incremental(source: DataFrame, history: Layer, seen: SeenPairs | None = None) -> int:
     """Append the unseen (key, version) rows of ``source``; fails if history does not exist."""
-    return stage_incremental(source, history).publish()
+    return stage_incremental(source, history, seen).publish()
 
 
 def stage_rebuild(history: DataFrame, current: Layer) -> PendingCommit:

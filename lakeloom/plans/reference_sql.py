@@ -543,6 +543,7 @@ FROM (
 CURRENT_PARTITIONS_CHANGED = per_table(lambda name, spec: changed_partitions(spec))
 
 ALL: dict[str, str] = {
+    "address_history_incremental_bucketed": ADDRESS_HISTORY_AFTER_INCREMENTAL,
     "lake_delta_run": CURRENT_PARTITIONS_CHANGED,
     "customer_history_full": CUSTOMER_HISTORY_AFTER_FULL_LOAD,
     "address_history_full": ADDRESS_HISTORY_AFTER_FULL_LOAD,

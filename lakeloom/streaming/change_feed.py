@@ -16,7 +16,7 @@ from lakeloom.functions.columns import all_not_null
 from lakeloom.operators.versions import latest_distinct
 from lakeloom.sources.layer import Layer
 from lakeloom.spec import TableSpec
-from lakeloom.streaming.sinks import committed_entry
+from lakeloom.streaming.sinks import committed_entry, replace_newest
 
 OPERATIONS = ("insert", "update", "delete")
 
@@ -44,8 +44,12 @@ class ChangeBatch:
             changed = batch.where(known & all_not_null(*keys, "changeid")).select(*keys).distinct().checkpoint()
             changes = self.history.read().where("operation is not null").join(changed, keys, "left_semi")
             last = latest_distinct(changes, keys, "changeid").where("operation <> 'delete'")
-            others = self.current.read().join(changed, keys, "left_anti")
-            self.current.replace(others.unionByName(last.select(*others.columns)), info)
+            columns = self.current.spec.columns
+
+            def applied(version: int) -> DataFrame:
+                return self.current.read(version).join(changed, keys, "left_anti").select(*columns).unionByName(last.select(*columns))
+
+            replace_newest(self.current, applied, info)
 
 
 def start_change_feed(stream: DataFrame, history: Layer, current: Layer, set_aside: Layer, checkpoint: str) -> StreamingQuery:

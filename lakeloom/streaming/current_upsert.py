@@ -6,9 +6,10 @@ the order of batches. Keys the stream has not touched keep their starting curren
 nothing is deleted.
 
 The latest streamed rows per key are the stream's state. They are kept as a layer inside the
-checkpoint folder and merged with each batch; current is then the starting current without
-the streamed keys plus that state. Both layers publish each batch once (see
-:mod:`lakeloom.streaming.sinks`).
+checkpoint folder and merged with each batch. Each batch replaces only the rows of its own keys in the newest
+version of current, so what other jobs publish while the stream runs stays; where such a job has
+brought a newer version of a key than the stream, that one wins. Both layers publish each batch once
+(see :mod:`lakeloom.streaming.sinks`).
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeloom.functions.columns import all_not_null
 from lakeloom.operators.versions import latest_distinct
 from lakeloom.sources.layer import Layer
-from lakeloom.streaming.sinks import committed_entry, stream_baseline
+from lakeloom.streaming.sinks import committed_entry, replace_newest, stream_baseline
 
 
 class CurrentUpsertBatch:
@@ -52,9 +53,18 @@ class CurrentUpsertBatch:
         if committed_entry(self.state, self.stream, batch_id) is None:
             self.state.replace(latest_distinct(merged_in, spec.keys, spec.version), info)
         streamed = self.state.read(committed_entry(self.state, self.stream, batch_id))
-        starting = self.current.read(self.baseline)
-        untouched = starting.join(streamed.select(*spec.keys).distinct(), on=list(spec.keys), how="left_anti")
-        self.current.replace(untouched.select(*spec.columns).unionByName(streamed), info)
+        keys, pair = list(spec.keys), [*spec.keys, spec.version]
+        touched = incoming.select(*keys).distinct()
+        starting = self.current.read(self.baseline).select(*pair)
+
+        def merged(version: int) -> DataFrame:
+            now = self.current.read(version)
+            # Rows that current has gained since the stream began, from this stream or another job.
+            gained = now.join(touched, keys, "left_semi").join(starting, pair, "left_anti").select(*spec.columns)
+            newest = latest_distinct(streamed.join(touched, keys, "left_semi").select(*spec.columns).unionByName(gained), keys, spec.version)
+            return now.join(touched, keys, "left_anti").select(*spec.columns).unionByName(newest)
+
+        replace_newest(self.current, merged, info)
 
 
 def start_current_upsert(stream: DataFrame, current: Layer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

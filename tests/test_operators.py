@@ -70,9 +70,9 @@ def test_connected_components_match_union_find(spark):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.integers(-50, 50), st.integers(1, 100), st.integers(1, 12), st.lists(st.one_of(st.none(), st.integers(-200, 200)), max_size=40))
-def test_key_ranges_cover_every_value_once(lower, width, ranges, values):
-    preds = key_range_predicates("x", lower, lower + width, ranges)
+@given(st.lists(st.integers(-150, 150), max_size=11), st.lists(st.one_of(st.none(), st.integers(-200, 200)), max_size=40))
+def test_key_ranges_cover_every_value_once(starts, values):
+    preds = key_range_predicates("x", starts)
     con = duckdb.connect()
     con.execute("CREATE TABLE t (x INTEGER)")
     for v in values:

@@ -8,11 +8,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from lakeloom.plans.loads import refresh
 from lakeloom.plans.stream_jobs import read_stream
 from lakeloom.sources.layer import Layer
 from lakeloom.sources.tables import read_table
 from lakeloom.spec import ADDRESS
-from lakeloom.streaming.current_upsert import start_current_upsert
+from lakeloom.streaming.current_upsert import CurrentUpsertBatch, start_current_upsert
 from lakeloom.streaming.history_append import start_history_append
 from lakeloom.streaming.hourly import HOURLY_COUNTS, start_hourly_counts
 from tests.rows import KV, as_set, frame
@@ -58,6 +59,25 @@ def test_current_upsert_never_lets_an_older_version_win(spark):
     assert as_set(current.read()) == [(1, 3, "new", 0), (2, 4, "newest", 0), (5, 1, "untouched", 0)]
 
 
+def test_current_upsert_keeps_what_other_jobs_publish(spark, tmp_path, monkeypatch):
+    current = Layer(spark, str(tmp_path / "current"), KV)
+    current.replace(frame(spark, [(1, 9, "stale"), (5, 1, "old"), (6, 1, "old")]))
+    batches = CurrentUpsertBatch(current, str(tmp_path / "checkpoint"))
+    batches(frame(spark, [(1, 3, "streamed"), (2, 2, "streamed")]), 0)
+    refresh(frame(spark, [(5, 2, "refreshed"), (2, 7, "refreshed"), (8, 1, "refreshed")]), current)
+    read = current.read
+
+    def read_while_another_job_publishes(version=None):
+        rows = read(version)
+        if version == current.latest_version() == 2:
+            refresh(frame(spark, [(6, 2, "at the same time")]), Layer(spark, current.root, KV))
+        return rows
+
+    monkeypatch.setattr(current, "read", read_while_another_job_publishes)
+    batches(frame(spark, [(2, 4, "older"), (1, 4, "streamed")]), 1)
+    assert as_set(read()) == [(1, 4, "streamed", 0), (2, 7, "refreshed", 0), (5, 2, "refreshed", 0), (6, 2, "at the same time", 0), (8, 1, "refreshed", 0)]
+
+
 def test_hourly_counts(spark):
     work = tempfile.mkdtemp(prefix="run-")
     inbox = os.path.join(work, "inbox")
@@ -100,8 +120,6 @@ def test_layer_rewrites_do_not_follow_the_number_of_files(spark):
 
 
 def test_current_upsert_batch_replayed_after_a_crash_between_its_two_commits(spark):
-    from lakeloom.streaming.current_upsert import CurrentUpsertBatch
-
     work = tempfile.mkdtemp(prefix="run-")
     current = Layer(spark, os.path.join(work, "current"), KV)
     current.replace(frame(spark, [(1, 1, "old"), (9, 1, "untouched")]))
@@ -109,17 +127,17 @@ def test_current_upsert_batch_replayed_after_a_crash_between_its_two_commits(spa
     CurrentUpsertBatch(current, checkpoint)(frame(spark, [(1, 5, "b0")]), 0)
 
     crashing = CurrentUpsertBatch(current, checkpoint)
-    real_replace = crashing.current.replace
+    real_stage = crashing.current.stage
 
     def stop(*args, **kwargs):
         raise RuntimeError("stopped after the state was published")
 
-    crashing.current.replace = stop
+    crashing.current.stage = stop
     try:
         crashing(frame(spark, [(1, 7, "b1"), (2, 1, "new")]), 1)
     except RuntimeError:
         pass
-    crashing.current.replace = real_replace
+    crashing.current.stage = real_stage
     assert as_set(current.read()) == [(1, 5, "b0", 0), (9, 1, "untouched", 0)]
 
     restarted = CurrentUpsertBatch(Layer(spark, os.path.join(work, "current"), KV), checkpoint)
