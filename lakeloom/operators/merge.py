@@ -71,9 +71,11 @@ def upsert(
     maps: MergeMaps = MergeMaps(),
     when_matched: bool = True,
     when_not_matched: bool = True,
+    action: str | None = None,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys`` (plain equality). Call
-    :func:`check_no_conflicts` first; this function assumes at most one match per target row."""
+    :func:`check_no_conflicts` first; this function assumes at most one match per target row.
+    ``action`` names a further column that says ``update`` or ``insert`` for the rows so treated."""
     columns = target.columns
     types = {f.name: f.dataType for f in target.schema.fields}
     update = maps.update if maps.update is not None else {c: c for c in columns if c not in keys}
@@ -94,10 +96,11 @@ def upsert(
                 .cast(types[c])
                 .alias(c)
                 for c in columns
-            ]
+            ],
+            *([F.when(matched, "update").alias(action)] if action else []),
         )
     else:
-        result = target.select(*columns)
+        result = target.select(*columns, *([F.lit(None).cast("string").alias(action)] if action else []))
 
     if when_not_matched:
         target_keys = target.select(*[F.col(k).alias(_S + k) for k in keys]).where(all_not_null(*src_keys)).distinct()
@@ -108,7 +111,8 @@ def upsert(
             *[
                 (F.col(_S + insert[c]) if c in insert else F.lit(None)).cast(types[c]).alias(c)
                 for c in columns
-            ]
+            ],
+            *([F.lit("insert").alias(action)] if action else []),
         )
         result = result.unionByName(inserted)
     return result

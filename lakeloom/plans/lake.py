@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.functions.columns import all_not_null
 from lakeloom.plans.context import JobRun
 from lakeloom.plans.loads import load_full, rebuild, stage_incremental, stage_refresh
 from lakeloom.sources.layer import Lake, PendingCommit
@@ -63,19 +62,11 @@ def incremental_run(lake: Lake, sources: dict[str, DataFrame]) -> DataFrame:
 
 def incremental_run_report(lake: Lake, sources: dict[str, DataFrame]) -> DataFrame:
     """The nightly run over all tables; returns what it did to each layer: the version published and
-    the rows appended, updated (matched, even if no value changed) and inserted."""
-    published = publish_incremental(lake, sources)
-
-    def report(name, spec):
-        (loaded, history_version), (refreshed, current_version) = published[name]
-        before = refreshed.layer.read(refreshed.base_version)
-        # Every key with a version has newest rows, so history's keys are those that can match.
-        keys = loaded.layer.read(history_version).where(all_not_null(*spec.keys, spec.version)).select(*spec.keys).distinct()
-        updated = before.join(keys, list(spec.keys), "left_semi").count()
-        inserted = refreshed.written().count() - before.count()
-        return [(name, "history", history_version, loaded.written().count(), 0, 0), (name, "current", current_version, 0, updated, inserted)]
-
-    rows = [row for rows in for_each_table(report).values() for row in rows]
+    the rows appended, updated (matched, even if no value changed) and inserted, counted while they were written."""
+    rows = []
+    for name, ((loaded, history_version), (refreshed, current_version)) in publish_incremental(lake, sources).items():
+        rows.append((name, "history", history_version, loaded.counts["rows"], 0, 0))
+        rows.append((name, "current", current_version, 0, refreshed.counts["updated"], refreshed.counts["inserted"]))
     return lake.spark.createDataFrame(rows, "table_name string, layer string, version long, rows_appended long, rows_updated long, rows_inserted long")
 
 

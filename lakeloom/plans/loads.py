@@ -92,8 +92,9 @@ def stage_merge(
     try:
         if when_matched:
             check_no_conflicts(target, src, spec.keys, what=f"{job} of {spec.name}")
-        merged = upsert(target, src, spec.keys, maps, when_matched, when_not_matched)
-        return current.stage(merged, "replace", _info(job, spec), base_version=base)
+        merged = upsert(target, src, spec.keys, maps, when_matched, when_not_matched, action="merge_action")
+        counts = {"updated": F.col("merge_action") == "update", "inserted": F.col("merge_action") == "insert"}
+        return current.stage(merged, "replace", _info(job, spec), base_version=base, counts=counts)
     finally:
         src.unpersist()
 

@@ -24,7 +24,8 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lakeloom.errors import CommitConflictError, LayerMissingError
 from lakeloom.session import job_description
@@ -52,6 +53,8 @@ class PendingCommit:
     segments: list[Segment]
     info: dict = field(default_factory=dict)
     base_version: int | None = None
+    counts: dict[str, int] = field(default_factory=dict)
+    """The ``rows`` written and further counts asked for, taken by the tasks that wrote them."""
 
     def rows(self) -> DataFrame:
         """The layer's rows as they will be once this commit is published."""
@@ -165,17 +168,22 @@ class Layer:
         return out
 
     # --------------------------------------------------------------- write
-    def write_segment(self, df: DataFrame, arranged: bool = False) -> Segment:
+    def write_segment(self, df: DataFrame, arranged: bool = False, observed: Observation | None = None, counts: dict[str, Column] | None = None) -> Segment:
         """Write ``df`` into a new, unpublished segment folder. ``arranged``: its tasks hold the rows as
-        the files should."""
+        the files should. ``observed`` receives the number of ``rows`` and how many of them meet each condition
+        of ``counts``, which may use further columns."""
         seg_id = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:10]}"
         path = f"{self.root}/segment={seg_id}"
-        rows = df.select(*self.spec.columns)
-        writer = rows
+        writer = rows = df
         if self.partition_by and not arranged:
             # Group each partition value's rows into few tasks so that every output folder gets
             # a few large files; adaptive execution still splits a value that is too big.
             writer = rows.hint("rebalance", self.partition_by)
+        if observed is not None:
+            # Counted after the last shuffle: there a task that is run again counts once.
+            wanted = [F.count_if(condition).alias(name) for name, condition in (counts or {}).items()]
+            writer = writer.observe(observed, F.count(F.lit(1)).alias("rows"), *wanted)
+        writer = writer.select(*self.spec.columns)
         # Spark's default commit protocol is kept: a task's files reach the segment in one
         # rename of its attempt folder, so a task that dies while committing is retried without
         # leaving half of its files behind (which would double rows).
@@ -192,12 +200,13 @@ class Layer:
         return Segment(path)
 
     def stage(
-        self, df: DataFrame, op: str, info: dict | None = None, base_version: int | None = None
+        self, df: DataFrame, op: str, info: dict | None = None, base_version: int | None = None, counts: dict[str, Column] | None = None
     ) -> PendingCommit:
         info = dict(info or {})
         with job_description(self.spark, f"{info.get('job', op)} {self.spec.name}: write {self.root}"):
-            segment = self.write_segment(df)
-        return PendingCommit(self, op, [segment], info, base_version)
+            observed = Observation()
+            segment = self.write_segment(df, observed=observed, counts=counts)
+        return PendingCommit(self, op, [segment], info, base_version, observed.get)
 
     def replace(self, df: DataFrame, info: dict | None = None) -> int:
         return self.stage(df, "replace", info).publish()
