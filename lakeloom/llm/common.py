@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,18 @@ def small_slices(batches, rows: int = 512):
             yield batch.slice(start, rows)
 
 
+def text_slices(batches, size: int = 1 << 20):
+    """Arrow batches cut so that their ``text`` (bytes) has at most ``size`` bytes together, or one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = int(ends[start - 1]) if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def arrow_batch(schema: pa.Schema, columns: list) -> pa.RecordBatch:
     """A record batch of ``schema`` from Python lists or numpy arrays in its column order."""
     return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)

@@ -18,18 +18,19 @@ equal seeds, so pieces are dealt out by seed and all places of a repeated string
 from __future__ import annotations
 
 import hashlib
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm.common import small_slices, staged, table
+from lakeloom.llm.common import staged, table, text_slices
 from lakeloom.llm.ngram_join import mixed
 
 SEED_BYTES = 24
 
-# Text whose pieces are looked at in one task.
+# Text whose pieces are looked at together.
 BUCKET_BYTES = 16 << 20
 
 # What is sent of each piece: 32 bits of its seed and 48 of its content, which only has to tell
@@ -97,6 +98,12 @@ def bucket_of(pieces: Pieces, buckets: int) -> np.ndarray:
     return ((pieces.seed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
 
 
+def runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each value of a sorted array, with the start and end of its run."""
+    cuts = np.append(np.flatnonzero(np.append(True, values[1:] != values[:-1])), len(values)) if len(values) else np.zeros(1, np.int64)
+    return zip(values[cuts[:-1]].tolist(), cuts[:-1].tolist(), cuts[1:].tolist())
+
+
 def repeated_pieces(rows: np.ndarray, doc: np.ndarray, doc_ids: np.ndarray, together: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which pieces an earlier document holds whole, and which have to be compared by their bytes: the
     first of each content, if the seed has several in several documents. Those of seeds with more than
@@ -194,44 +201,51 @@ def repeated_windows(pieces: DataFrame, least: int) -> DataFrame:
     return found.select("doc_id", "text_key", "start", (F.col("start") + least).alias("end"))
 
 
-def remove_repeats(docs: DataFrame, least: int = 50, together: int = PIECES_TOGETHER) -> DataFrame:
-    """Every document's text and the spans of it that an earlier document holds.
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` (binary; null counts as empty) and ``text_key``, a hash of both."""
+    text = F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b""))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).withColumn("text_key", F.xxhash64("doc_id", "text"))
 
-    A byte is removed if a string of ``least`` bytes that covers it also starts in a document with a
-    smaller ``doc_id``; overlaps count, strings are taken from the text as it came, and none reaches from one
-    document into another. Returns one row per row of ``docs``: ``doc_id, text`` (binary, as it came;
-    null counts as empty) and ``spans`` (an array of ``start`` and ``end`` in bytes, sorted and apart).
-    Rows with the same ``doc_id`` don't remove each other's text; rows without one keep theirs and remove
-    nothing. Further columns are ignored. ``together`` bounds the different pieces of one seed that a task
+
+def repeated_spans(docs: DataFrame, least: int = 50, together: int = PIECES_TOGETHER) -> DataFrame:
+    """The documents that hold something repeated: ``doc_id, text_key`` (of :func:`keyed_texts`) and ``spans``.
+
+    See :func:`remove_repeats`. ``together`` bounds the different pieces of one seed that a task
     compares at once; the result doesn't depend on it.
     """
     if least < SEED_BYTES + 8:
         raise ValueError(f"repeats must have at least {SEED_BYTES + 8} bytes")
-    text = F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b""))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).withColumn("text_key", F.xxhash64("doc_id", "text"))
+    texts = keyed_texts(docs).where("doc_id is not null")
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
     def send(batches):
-        for batch in small_slices(batches, 384):
+        for batch in text_slices(batches):
             pieces = Pieces([t.as_py() for t in batch["text"]], least)
             bucket = bucket_of(pieces, buckets)
             order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             ids, keys = (batch[c].to_numpy() for c in ("doc_id", "text_key"))
             out = []
-            for k in np.flatnonzero(np.diff(cuts)).tolist():
-                chosen = order[cuts[k] : cuts[k + 1]]
+            for k, start, end in runs(bucket[order]):
+                chosen = order[start:end]
                 held, counts = np.unique(pieces.doc[chosen], return_counts=True)
                 out.append((k, ids[held].tobytes(), keys[held].tobytes(), counts.astype("<i4").tobytes(), pack(pieces, chosen)))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] + [pa.binary()] * 4)], names=["bucket", "doc_ids", "text_keys", "counts", "pieces"])
 
-    def look(batches):
-        held: dict[int, list[list[bytes]]] = {}
+    def by_bucket(batches):
+        held, current = [], None
         for batch in batches:
-            for row in batch.to_pylist():
-                held.setdefault(row["bucket"], []).append([row[c] for c in ("doc_ids", "text_keys", "counts", "pieces")])
-        for bucket, parts in held.items():
+            for bucket, *part in zip(*(batch[c].to_pylist() for c in ("bucket", "doc_ids", "text_keys", "counts", "pieces"))):
+                if bucket != current and held:
+                    yield current, held
+                    held = []
+                current = bucket
+                held.append(part)
+        if held:
+            yield current, held
+
+    def look(batches):
+        for bucket, parts in by_bucket(batches):
             ids, keys, counts, rows = (np.frombuffer(b"".join(c), t) for c, t in zip(zip(*parts), ("<i8", "<i8", "<i4", PACKED)))
             parts.clear()
             doc = np.repeat(np.arange(len(counts)), counts)
@@ -242,14 +256,14 @@ def remove_repeats(docs: DataFrame, least: int = 50, together: int = PIECES_TOGE
             answers["text_key"], answers["pick"] = keys[doc[picked]], np.concatenate([4 * number[chosen] + kind for kind, chosen in enumerate(kinds)])
             to = keys[doc[picked]] % buckets
             order = np.argsort(to, kind="stable")
-            cuts = np.searchsorted(to[order], np.arange(buckets + 1))
-            full = np.flatnonzero(np.diff(cuts)).tolist()
-            answers = [answers[order[cuts[k] : cuts[k + 1]]].tobytes() for k in full]
+            found = list(runs(to[order]))
+            full = [reader for reader, _, _ in found]
+            answers = [answers[order[start:end]].tobytes() for _, start, end in found]
             yield pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), pa.array([bucket] * len(full), pa.int64()), pa.array(answers, pa.binary())], names=["reader", "bucket", "answers"])
 
     # Each bucket answers the tasks that hold the texts, not each text.
-    sent = texts.where("doc_id is not null").mapInArrow(send, "bucket long, doc_ids binary, text_keys binary, counts binary, pieces binary")
-    answers = sent.repartition(buckets, "bucket").mapInArrow(look, "reader long, bucket long, answers binary")
+    sent = texts.mapInArrow(send, "bucket long, doc_ids binary, text_keys binary, counts binary, pieces binary")
+    answers = sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(look, "reader long, bucket long, answers binary")
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
         told = [np.zeros(0, dtype=TOLD)]
@@ -259,7 +273,7 @@ def remove_repeats(docs: DataFrame, least: int = 50, together: int = PIECES_TOGE
             told[-1]["text_key"], told[-1]["pick"], told[-1]["bucket"] = rows["text_key"], rows["pick"], bucket
         told = np.concatenate(told)
         told = told[np.argsort(told["text_key"], kind="stable")]
-        return pa.Table.from_batches([with_answers(batch, told) for batch in small_slices(texts.to_batches(), 384)])
+        return pa.Table.from_batches([with_answers(batch, told) for batch in text_slices(texts.to_batches())])
 
     def with_answers(batch: pa.RecordBatch, told: np.ndarray) -> pa.RecordBatch:
         pieces = Pieces([t.as_py() for t in batch["text"]], least)
@@ -267,8 +281,8 @@ def remove_repeats(docs: DataFrame, least: int = 50, together: int = PIECES_TOGE
         order = np.lexsort((bucket, pieces.doc))
         ordered = pieces.doc[order] * buckets + bucket[order]
         spans, unsure, crowded = [], [], []
-        for k, (text, doc_id, key) in enumerate(zip(batch["text"], batch["doc_id"].to_pylist(), batch["text_key"].to_pylist())):
-            a, b = (int(np.searchsorted(told["text_key"], key, side)) if doc_id is not None else 0 for side in ("left", "right"))
+        for k, (text, key) in enumerate(zip(batch["text"], batch["text_key"].to_pylist())):
+            a, b = (int(np.searchsorted(told["text_key"], key, side)) for side in ("left", "right"))
             chosen = order[np.searchsorted(ordered, k * buckets + told["bucket"][a:b]) + told["pick"][a:b] // 4]
             whole, odd, many = (told["pick"][a:b] % 4 == kind for kind in range(3))
             start, end = pieces.start[chosen], pieces.start[chosen] + pieces.windows[chosen] + least - 1
@@ -277,11 +291,11 @@ def remove_repeats(docs: DataFrame, least: int = 50, together: int = PIECES_TOGE
             unsure.append([{"seed": s, "start": x, "bytes": raw[x:y]} for s, x, y in zip(pieces.seed[chosen[odd]].view(np.int64).tolist(), start[odd].tolist(), end[odd].tolist())])
             crowded.append([{"start": x, "bytes": raw[x:y]} for x, y in zip(start[many].tolist(), end[many].tolist())])
         kinds = [pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.list_(pa.struct([("seed", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())])), pa.list_(pa.struct([("start", pa.int64()), ("bytes", pa.binary())]))]
-        return pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], batch["text"], pa.array(spans, kinds[0]), pa.array(unsure, kinds[1]), pa.array(crowded, kinds[2])], names=["doc_id", "text_key", "text", "spans", "unsure", "crowded"])
+        return pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(spans, kinds[0]), pa.array(unsure, kinds[1]), pa.array(crowded, kinds[2])], names=["doc_id", "text_key", "spans", "unsure", "crowded"]).filter(pa.array(told_any(spans, unsure, crowded)))
 
     span = "array<struct<start: long, end: long>>"
     asked = texts.groupBy(F.pmod("text_key", F.lit(buckets)).alias("reader"))
-    cuts = asked.cogroup(answers.groupBy("reader")).applyInArrow(cut, f"doc_id long, text_key long, text binary, spans {span}, unsure array<struct<seed: long, start: long, bytes: binary>>, crowded array<struct<start: long, bytes: binary>>")
+    cuts = asked.cogroup(answers.groupBy("reader")).applyInArrow(cut, f"doc_id long, text_key long, spans {span}, unsure array<struct<seed: long, start: long, bytes: binary>>, crowded array<struct<start: long, bytes: binary>>")
     cuts = staged(cuts, "repeats")
 
     def compare(batches):
@@ -318,7 +332,28 @@ def remove_repeats(docs: DataFrame, least: int = 50, together: int = PIECES_TOGE
         return pa.array([[{"start": a, "end": b} for a, b in row] for row in rows], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
 
     both = F.concat("spans", F.coalesce("more", F.array().cast(span)))
-    return cuts.drop("unsure", "crowded").join(more, ["doc_id", "text_key"], "left").select("doc_id", "text", joined(both).alias("spans"))
+    found = cuts.select("doc_id", "text_key", "spans").dropDuplicates(["doc_id", "text_key"]).join(more, ["doc_id", "text_key"], "left")
+    return staged(found.select("doc_id", "text_key", joined(both).alias("spans")).where(F.size("spans") > 0), "repeated-spans")
+
+
+def remove_repeats(docs: DataFrame, least: int = 50, together: int = PIECES_TOGETHER) -> DataFrame:
+    """Every document's text and the spans of it that an earlier document holds.
+
+    A byte is removed if a string of ``least`` bytes that covers it also starts in a document with a
+    smaller ``doc_id``; overlaps count, strings are taken from the text as it came, and none reaches from one
+    document into another. Returns one row per row of ``docs``: ``doc_id, text`` (binary, as it came;
+    null counts as empty) and ``spans`` (an array of ``start`` and ``end`` in bytes, sorted and apart).
+    Rows with the same ``doc_id`` don't remove each other's text; rows without one keep theirs and remove
+    nothing. Further columns are ignored. See :func:`repeated_spans` for ``together``.
+    """
+    spans = repeated_spans(docs, least, together)
+    nothing = F.array().cast(spans.schema["spans"].dataType)
+    return keyed_texts(docs).join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", F.coalesce("spans", nothing).alias("spans"))
+
+
+def told_any(*kinds: list[list]) -> list[bool]:
+    """Which rows have an entry in any of some columns of lists."""
+    return [any(row) for row in zip(*kinds)]
 
 
 def kept_bytes(text: bytes, spans: list[dict]) -> bytes:
@@ -330,15 +365,18 @@ def kept_bytes(text: bytes, spans: list[dict]) -> bytes:
 def without_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     """The rows of ``docs`` with all their columns and what :func:`remove_repeats` leaves of ``text``; a
     character that is cut in two goes too. ``n_chars``, if there is such a column, is counted anew."""
-    key = F.xxhash64(F.col("text").cast("string").cast("binary"))
-    found = remove_repeats(docs, least).where(F.size("spans") > 0).select("doc_id", F.xxhash64("text").alias("text_key"), "spans").dropDuplicates(["doc_id", "text_key"])
+    doc_id = F.col("doc_id").cast("long")
+    key = F.xxhash64(doc_id, F.col("text").cast("string").cast("binary"))
 
     @F.arrow_udf("string")
     def rest(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([t.as_py() if s.as_py() is None else kept_bytes(t.as_py().encode(), s.as_py()).decode("utf-8", "ignore") for t, s in zip(texts, spans)], pa.string())
+        return pa.array([s.as_py() and kept_bytes(t.as_py().encode(), s.as_py()).decode("utf-8", "ignore") for t, s in zip(texts, spans)], pa.string())
 
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), key.alias("text_key"))
-    rows = rows.join(found, ["doc_id", "text_key"], "left").select("row", rest("row.text", "spans").alias("rest"))
+    rows = docs.select(F.struct("*").alias("row"), doc_id.alias("doc_id"), key.alias("text_key"))
+    rows = rows.join(repeated_spans(docs, least), ["doc_id", "text_key"], "left")
+    # Only texts that lose something go through Python.
+    cut = rest(F.when(F.col("spans").isNotNull(), F.col("row")["text"].cast("string")), "spans")
+    rows = rows.select("row", "spans", cut.alias("cut")).select("row", F.when(F.col("spans").isNull(), F.col("row")["text"]).otherwise(F.col("cut")).alias("rest"))
     changed = {"text": F.col("rest"), "n_chars": F.length("rest")}
     return rows.select(*[changed[f.name].cast(f.dataType).alias(f.name) if f.name in changed else F.col("row")[f.name].alias(f.name) for f in docs.schema])
 

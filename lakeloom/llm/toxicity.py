@@ -211,7 +211,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, min
     model = ToxicityModel(model.words, neutral, decay, rate)
     surprise = np.array([model.surprise(max(r["scores"]), r["n_words"]) if r["scores"] else 0.0 for r in rows])
     slope, shift = logistic_fit(surprise, np.array([float(r["toxic"]) for r in rows]))
-    return ToxicityModel(model.words, neutral, decay, rate, slope, shift)
+    # A text without passages doesn't count as toxic, however common toxic documents are.
+    return ToxicityModel(model.words, neutral, decay, rate, slope, min(shift, math.log(TOXIC / 2)))
 
 
 def toxic_passages(spark: SparkSession, model: ToxicityModel):

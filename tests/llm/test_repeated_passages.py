@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
 
-from lakeloom.llm.repeated_passages import PACKED, remove_repeats, repeated_pieces, without_repeats
+from lakeloom.llm.repeated_passages import PACKED, remove_repeats, repeat_digests, repeated_pieces, without_repeats
 from tests.llm.texts import doc_table, odd_rows, prose
 
 
@@ -80,3 +81,21 @@ def test_rest_keeps_all_columns(spark):
     rest = without_repeats(docs)
     assert rest.schema == docs.schema
     assert {r["doc_id"]: r["text"] for r in rest.collect()} == {1: text, 2: "new  end", 3: None}
+
+
+def test_digests(spark, tmp_path):
+    rng = random.Random(4)
+    shared = [prose(rng, 20) for _ in range(4)]
+    rows = [(i, " ".join([prose(rng, 5), rng.choice(shared), prose(rng, 3), rng.choice(shared)])) for i in range(40)] + [(90, None), (91, "é" * 60), (92, "é" * 60)]
+    doc_table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = []
+    for doc_id, raw, spans in removed_spans(rows, 50):
+        kept = bytes(b for k, b in enumerate(raw) if not any(start <= k < end for start, end in spans))
+        expected.append((doc_id, len(raw), len(raw) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    assert sorted(tuple(r) for r in repeat_digests(spark, str(tmp_path)).collect()) == sorted(expected)
+
+
+def test_only_the_text_with_the_repeat_is_cut(spark):
+    text, other = (prose(random.Random(k), 30) for k in (1, 2))
+    rest = without_repeats(doc_table(spark, [(1, text), (5, text), (5, other), (None, text)]))
+    assert sorted(((r["doc_id"], r["text"]) for r in rest.collect()), key=str) == sorted([(1, text), (5, ""), (5, other), (None, text)], key=str)
