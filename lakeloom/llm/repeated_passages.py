@@ -31,7 +31,7 @@ from lakeloom.llm.ngram_join import mixed
 SEED_BYTES = 24
 
 # Text whose pieces are looked at together.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
 # What is sent of each piece: 32 bits of its seed and 48 of its content, which only has to tell
 # pieces of one seed apart.
@@ -333,7 +333,7 @@ def repeated_spans(docs: DataFrame, least: int = 50, together: int = PIECES_TOGE
 
     both = F.concat("spans", F.coalesce("more", F.array().cast(span)))
     found = cuts.select("doc_id", "text_key", "spans").dropDuplicates(["doc_id", "text_key"]).join(more, ["doc_id", "text_key"], "left")
-    return staged(found.select("doc_id", "text_key", joined(both).alias("spans")).where(F.size("spans") > 0), "repeated-spans")
+    return staged(found.select("doc_id", "text_key", both.alias("spans")).where(F.size("spans") > 0).select("doc_id", "text_key", joined("spans").alias("spans")), "repeated-spans")
 
 
 def remove_repeats(docs: DataFrame, least: int = 50, together: int = PIECES_TOGETHER) -> DataFrame:
