@@ -179,14 +179,22 @@ def covered_spans(seeds: np.ndarray, pieces: list[bytes], doc_ids: np.ndarray, l
         at = end
 
 
-def merged(spans: np.ndarray) -> list[tuple[int, int]]:
-    """Spans (start, end) sorted and joined where they touch or overlap."""
-    if not len(spans):
-        return []
-    spans = spans[np.argsort(spans[:, 0], kind="stable")]
-    reach = np.maximum.accumulate(spans[:, 1])
-    first = np.flatnonzero(np.append(True, spans[1:, 0] > reach[:-1]))
-    return list(zip(spans[first, 0].tolist(), reach[np.append(first[1:] - 1, len(spans) - 1)].tolist()))
+def lists(row: np.ndarray, n_rows: int, **fields: pa.Array | np.ndarray) -> pa.ListArray:
+    """A list of structs for each of ``n_rows`` rows; ``row`` says which one each struct belongs to, in order."""
+    structs = pa.StructArray.from_arrays([pa.array(f) if isinstance(f, np.ndarray) else f for f in fields.values()], names=list(fields))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(n_rows + 1)), pa.int32()), structs)
+
+
+def merged(row: np.ndarray, start: np.ndarray, end: np.ndarray, n_rows: int) -> pa.ListArray:
+    """The spans of each row, sorted and joined where they touch or overlap."""
+    # All rows lie one behind the other on one line, far enough apart not to touch.
+    far = row.astype(np.int64) << 36
+    order = np.argsort(far + start, kind="stable")
+    start, reach = (far + start)[order], np.maximum.accumulate((far + end)[order])
+    first = np.flatnonzero(np.append(True, start[1:] > reach[:-1])) if len(start) else np.zeros(0, np.int64)
+    last = np.append(first[1:] - 1, len(start) - 1)[: len(first)]
+    row = start[first] >> 36
+    return lists(row, n_rows, start=start[first] - (row << 36), end=reach[last] - (row << 36))
 
 
 def repeated_windows(pieces: DataFrame, least: int) -> DataFrame:
@@ -276,22 +284,27 @@ def repeated_spans(docs: DataFrame, least: int = 50, together: int = PIECES_TOGE
         return pa.Table.from_batches([with_answers(batch, told) for batch in text_slices(texts.to_batches())])
 
     def with_answers(batch: pa.RecordBatch, told: np.ndarray) -> pa.RecordBatch:
-        pieces = Pieces([t.as_py() for t in batch["text"]], least)
+        texts, n = [t.as_py() for t in batch["text"]], batch.num_rows
+        pieces = Pieces(texts, least)
         bucket = bucket_of(pieces, buckets)
         order = np.lexsort((bucket, pieces.doc))
         ordered = pieces.doc[order] * buckets + bucket[order]
-        spans, unsure, crowded = [], [], []
-        for k, (text, key) in enumerate(zip(batch["text"], batch["text_key"].to_pylist())):
-            a, b = (int(np.searchsorted(told["text_key"], key, side)) for side in ("left", "right"))
-            chosen = order[np.searchsorted(ordered, k * buckets + told["bucket"][a:b]) + told["pick"][a:b] // 4]
-            whole, odd, many = (told["pick"][a:b] % 4 == kind for kind in range(3))
-            start, end = pieces.start[chosen], pieces.start[chosen] + pieces.windows[chosen] + least - 1
-            spans.append([{"start": x, "end": y} for x, y in merged(np.stack([start[whole], end[whole]], axis=1))])
-            raw = text.as_py() if not whole.all() else b""
-            unsure.append([{"seed": s, "start": x, "bytes": raw[x:y]} for s, x, y in zip(pieces.seed[chosen[odd]].view(np.int64).tolist(), start[odd].tolist(), end[odd].tolist())])
-            crowded.append([{"start": x, "bytes": raw[x:y]} for x, y in zip(start[many].tolist(), end[many].tolist())])
-        kinds = [pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.list_(pa.struct([("seed", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())])), pa.list_(pa.struct([("start", pa.int64()), ("bytes", pa.binary())]))]
-        return pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(spans, kinds[0]), pa.array(unsure, kinds[1]), pa.array(crowded, kinds[2])], names=["doc_id", "text_key", "spans", "unsure", "crowded"]).filter(pa.array(told_any(spans, unsure, crowded)))
+        first, last = (np.searchsorted(told["text_key"], batch["text_key"].to_numpy(), side) for side in ("left", "right"))
+        doc = np.repeat(np.arange(n), last - first)
+        answer = told[np.arange(len(doc)) + np.repeat(first - np.cumsum(last - first) + last - first, last - first)]
+        chosen = order[np.searchsorted(ordered, doc * buckets + answer["bucket"]) + answer["pick"] // 4]
+        start, end = pieces.start[chosen], pieces.start[chosen] + pieces.windows[chosen] + least - 1
+        whole, odd, many = (answer["pick"] % 4 == kind for kind in range(3))
+
+        def raw(kind):
+            return pa.array([texts[k][x:y] for k, x, y in zip(doc[kind].tolist(), start[kind].tolist(), end[kind].tolist())], pa.binary())
+
+        found = [
+            merged(doc[whole], start[whole], end[whole], n),
+            lists(doc[odd], n, seed=pieces.seed[chosen[odd]].view(np.int64), start=start[odd], bytes=raw(odd)),
+            lists(doc[many], n, start=start[many], bytes=raw(many)),
+        ]
+        return pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], *found], names=["doc_id", "text_key", "spans", "unsure", "crowded"]).filter(pa.array(last > first))
 
     span = "array<struct<start: long, end: long>>"
     asked = texts.groupBy(F.pmod("text_key", F.lit(buckets)).alias("reader"))
@@ -328,8 +341,9 @@ def repeated_spans(docs: DataFrame, least: int = 50, together: int = PIECES_TOGE
 
     @F.arrow_udf(span)
     def joined(spans: pa.Array) -> pa.Array:
-        rows = [merged(np.array([(s["start"], s["end"]) for s in row or ()], dtype=np.int64).reshape(-1, 2)) for row in spans.to_pylist()]
-        return pa.array([[{"start": a, "end": b} for a, b in row] for row in rows], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+        row = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy(zero_copy_only=False))
+        start, end = (spans.flatten().field(name).to_numpy(zero_copy_only=False) for name in ("start", "end"))
+        return merged(row, start, end, len(spans))
 
     both = F.concat("spans", F.coalesce("more", F.array().cast(span)))
     found = cuts.select("doc_id", "text_key", "spans").dropDuplicates(["doc_id", "text_key"]).join(more, ["doc_id", "text_key"], "left")
@@ -351,11 +365,6 @@ def remove_repeats(docs: DataFrame, least: int = 50, together: int = PIECES_TOGE
     return keyed_texts(docs).join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", F.coalesce("spans", nothing).alias("spans"))
 
 
-def told_any(*kinds: list[list]) -> list[bool]:
-    """Which rows have an entry in any of some columns of lists."""
-    return [any(row) for row in zip(*kinds)]
-
-
 def kept_bytes(text: bytes, spans: list[dict]) -> bytes:
     """The text without its removed spans."""
     ends = [0, *(s["end"] for s in spans)]
