@@ -3,10 +3,12 @@
 Two things are reported. *Phrases* are found where their words stand consecutively. *Notices* are
 found by an exact set-similarity join: every block of a text that holds at least a given share of a
 template's words. Blocks are the lines, and around each line break as many words on both sides as the
-longest template has, since notices are often wrapped. Template words are ordered by how rare they are
-in the corpus. A block that holds enough of a template must hold one of its few rarest words (prefix filter), must have enough words
-(length filter), and must have enough of them from the first common word on (positional filter); only
-the rest is compared word by word.
+longest template has, since notices are often wrapped. Lines longer than two such templates are cut
+into overlapping blocks of that length, so that words scattered over a long line are no notice.
+Template words are ordered by how rare they are in the corpus. A block that holds enough of a template
+must hold one of its few rarest words (prefix filter), must have enough words (length filter), and must
+have enough of them from the first common word on (positional filter); only the rest is compared word
+by word.
 
 Everything runs on built-in functions.
 """
@@ -74,6 +76,12 @@ def around_breaks(text: Column, of: Column, reach: int) -> Column:
     return F.transform(before, lambda n: F.slice(of, F.greatest(n - reach, F.lit(0)) + 1, F.least(n, F.lit(reach)) + reach))
 
 
+def stretches(of: Column, reach: int) -> Column:
+    """The words of a line in blocks of ``2 * reach``, each starting ``reach`` words after the one before."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(of) - reach - 1, F.lit(0)), F.lit(reach))
+    return F.transform(starts, lambda at: F.slice(of, at + 1, F.lit(2 * reach)))
+
+
 def word_ranks(docs: DataFrame, of_interest: list[str]) -> dict[str, int]:
     """The given words by rank, from the one that the fewest documents hold."""
     held = docs.select(F.explode(F.array_intersect(words(F.col("text")), F.array(*map(F.lit, of_interest)))).alias("word"))
@@ -116,33 +124,33 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, tuple[str, ...]] = PHRASES
         return F.struct(F.size(F.array_distinct(of)).alias("n"), F.array_sort(F.transform(F.array_intersect(of, known), lambda w: ranks[w])).alias("ranks"))
 
     longest = max(len(text.split()) for _, text in notices)
-    blocks = F.concat(F.transform(F.split("text", "\n"), words), around_breaks(F.col("text"), F.col("words"), longest))
+    blocks = F.concat(F.flatten(F.transform(F.split("text", "\n"), lambda line: stretches(words(line), longest))), around_breaks(F.col("text"), F.col("words"), longest))
     blocks = F.filter(F.transform(blocks, block), lambda x: F.arrays_overlap(x["ranks"], F.array(*map(F.lit, rare))))
     none = F.array().cast("array<struct<n: int, ranks: array<int>>>")
     in_a_row = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
-    whole = F.array_compact(F.array(*[F.when(F.contains(in_a_row, F.lit(f" {' '.join(text.split())} ")), F.lit(label)) for label, text in notices]))
+    whole = F.array_compact(F.array(*[F.when(F.contains(in_a_row, F.lit(f" {' '.join(text.split())} ")), F.lit(k)) for k, (_, text) in enumerate(notices)]))
     # The words of a document are made once, in a projection of their own.
     found = (
         docs.withColumn("words", words(F.col("text")))
         .select("doc_id", F.size("words").cast("long").alias("n_words"),
                 F.when(F.arrays_overlap("words", F.array(*[F.lit(p[0]) for p in phrases.values()])), phrase_places(F.col("words"), phrases)).alias("places"),
                 F.when(F.arrays_overlap("words", rare_words), blocks).otherwise(none).alias("blocks"),
-                F.when(F.arrays_overlap("words", rare_words), whole).otherwise(F.array().cast("array<string>")).alias("whole"))
+                F.when(F.arrays_overlap("words", rare_words), whole).otherwise(F.array().cast("array<int>")).alias("whole"))
         .withColumn("row", F.monotonically_increasing_id())
     )
     found = staged(found, "licence-blocks")
     prefixes = F.broadcast(spark.createDataFrame(templates, "notice int, label string, notice_ranks array<int>, needed int, at int, rank int"))  # a few rows a notice
     matches = (
-        found.select("row", F.posexplode("blocks").alias("block", "held"))
-        .select("row", "block", "held", F.posexplode("held.ranks").alias("place", "rank"))
+        found.select("row", "whole", F.posexplode("blocks").alias("block", "held"))
+        .select("row", "whole", "block", "held", F.posexplode("held.ranks").alias("place", "rank"))
         .join(prefixes, "rank")
         .where(F.col("held.n") >= F.col("needed"))
         .where(F.least(F.size("notice_ranks") - F.col("at"), F.size("held.ranks") - F.col("place")) >= F.col("needed"))
         .withColumn("common", F.array_intersect("held.ranks", "notice_ranks"))
         .where(F.size("common") >= F.col("needed"))
         .groupBy("row", "block")
-        .agg(F.collect_set(F.struct("common", (F.size("common") / F.size("notice_ranks")).alias("share"), "label")).alias("all"))  # at most one a notice
-        .select("row", F.explode(F.filter("all", lambda x: ~F.exists("all", lambda y: part_of(x["common"], y["common"])))).alias("notice"))
+        .agg(F.first("whole").alias("whole"), F.collect_set(F.struct("notice", "common", (F.size("common") / F.size("notice_ranks")).alias("share"), "label")).alias("all"))  # at most one a notice
+        .select("row", F.explode(F.filter("all", lambda x: F.array_contains("whole", x["notice"]) | ~F.exists("all", lambda y: part_of(x["common"], y["common"])))).alias("notice"))
         .groupBy("row")
         .agg(F.collect_set("notice.label").alias("notice_labels"), F.max("notice.share").alias("share"))
     )
@@ -154,8 +162,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, tuple[str, ...]] = PHRASES
         F.array_min(F.transform("places", lambda p: p["word"])).alias("first_word"),
         F.array_max(F.transform("places", lambda p: p["word"])).alias("last_word"),
         F.array_join(F.array_sort(base), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union(F.array_union(base, "whole"), F.coalesce("notice_labels", F.array().cast("array<string>")))), ",").alias("labels"),
-        F.greatest(F.coalesce("share", F.lit(0.0)), F.when((F.size("places") > 0) | (F.size("whole") > 0), 1.0).otherwise(0.0)).alias("score"),
+        F.array_join(F.array_sort(F.array_union(base, F.coalesce("notice_labels", F.array().cast("array<string>")))), ",").alias("labels"),
+        F.greatest(F.coalesce("share", F.lit(0.0)), F.when(F.size("places") > 0, 1.0).otherwise(0.0)).alias("score"),
     )
 
 

@@ -22,7 +22,8 @@ def expected(rows):
         labels, notices, share = {label for _, label in places}, set(), 1.0 if places else 0.0
         lines = [words_of(line) for line in (text or "").split("\n")]
         reach = max(len(t.split()) for _, t in NOTICES)
-        blocks = lines + [sum(lines[:k], [])[-reach:] + sum(lines[k:], [])[:reach] for k in range(1, len(lines))]
+        cut = [line[k : k + 2 * reach] for line in lines for k in range(0, max(len(line) - reach, 1), reach)]
+        blocks = cut + [sum(lines[:k], [])[-reach:] + sum(lines[k:], [])[:reach] for k in range(1, len(lines))]
         for held in map(set, blocks):
             reached = [(held & s, len(held & s) / len(s), label) for label, s in ((label, set(t.split())) for label, t in NOTICES) if len(held & s) >= 0.9 * len(s)]
             for common, part, label in reached:
@@ -52,6 +53,8 @@ def test_equals_a_plain_search(spark):
             if rng.random() < 0.4:
                 notice[rng.randrange(len(notice))] = "other"
             lines.insert(rng.randrange(4), rng.choice([" ", "-", ", "]).join(notice).upper())
+        if doc_id % 5 == 0:
+            lines = [" ".join(lines + [prose(rng, 50)])]
         lines.append(rng.choice(["MIT License", "apache_license", "mit  the license", "É mit\nlicense", "General Public\nLicense mit license", "permit license", ""]))
         rows.append((doc_id, "\n".join(lines)))
     assert got(scan_licenses(doc_table(spark, rows))) == expected(rows)
@@ -69,6 +72,15 @@ def test_wrapped_notices_and_several_in_a_line(spark):
     assert found == {1: "bsd", 2: "mit", 3: "cc-by,reserved", 4: "cc-by,cc-by-sa", 5: "cc-by-sa"}
 
 
+def test_scattered_words_are_no_notice(spark):
+    rng = random.Random(3)
+    scattered = " ".join(f"{word} {prose(rng, 300)}" for word in ("copyright", "all", "rights", "reserved"))
+    wrapped = f"{prose(rng, 300)} copyright, all\nrights reserved {prose(rng, 300)}"
+    far = f"{prose(rng, 777)} copyright all rights reserved {prose(rng, 300)}"
+    found = scan_licenses(doc_table(spark, {1: scattered, 2: wrapped, 3: far})).collect()
+    assert {r["doc_id"]: (r["labels"], r["score"]) for r in found} == {1: ("", 0.0), 2: ("reserved", 1.0), 3: ("reserved", 1.0)}
+
+
 def test_odd_rows_and_empty_table(spark):
     assert got(scan_licenses(doc_table(spark, odd_rows()))) == expected(odd_rows())
     assert scan_licenses(doc_table(spark, odd_rows()).where("false")).count() == 0
