@@ -2,11 +2,11 @@
 
 Vectors get binary codes by iterative quantisation: a rotation is learned that puts the bits of the
 codes as close as possible to the vectors. Slices of the codes are the keys of several hash tables;
-near-duplicates agree in most bits, so they meet in some table. Vectors that meet are compared by
+near-duplicates agree in most bits, so they meet in some table. Each bit is cut at its median. Vectors that meet are compared by
 the cosine of the original vectors, so no wrong link is ever reported.
 
 The length of a slice grows with the logarithm of the number of vectors, and the number of tables is
-chosen so that a pair at the threshold is missed with a probability of ``miss`` at most. Large buckets are
+chosen by trial so that a pair at the threshold is missed with a probability of ``miss`` at most. Large buckets are
 split into blocks, and pairs of blocks are compared in tasks of their own. Equal vectors are
 compared once, however many copies there are.
 """
@@ -26,6 +26,9 @@ from lakeloom.operators.components import component_labels
 # Vectors of one bucket that are compared in one task.
 BLOCK_ROWS = 4096
 
+# With this many hash tables, larger buckets cost less than more tables.
+MOST_TABLES = 200
+
 
 def learned_rotation(vectors: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
     """A projection whose signs are the code: principal axes, turned so that signs lose little."""
@@ -38,24 +41,67 @@ def learned_rotation(vectors: np.ndarray, seed: int, rounds: int = 30) -> np.nda
     return axes @ turn
 
 
+def neighbours(vectors: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Made-up pairs whose cosine is ``threshold``: half lie apart in any direction, half in one of the data."""
+    rng = np.random.default_rng(0)
+    here = vectors[rng.permutation(len(vectors))[:4000]]
+    here = np.tile(here, (math.ceil(1000 / len(here)), 1))
+    aside = np.concatenate([rng.normal(size=here.shape), vectors[rng.integers(len(vectors), size=len(here))] - vectors[rng.integers(len(vectors), size=len(here))]])
+    here = np.tile(here, (2, 1))
+    aside -= (aside * here).sum(axis=1, keepdims=True) * here
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    real = length[:, 0] > 1e-6
+    here, aside = here[real], aside[real] / length[real]
+    return here, threshold * here + math.sqrt(1 - threshold**2) * aside
+
+
 class CodeTables:
-    """Keys of ``tables`` hash tables, each a slice of ``width`` bits of some rotation's code."""
+    """Keys of ``tables`` hash tables, each a slice of ``width`` bits of some rotation's code.
+
+    Vectors are centred and each bit is cut at its median, so that even vectors with much in common
+    spread over the buckets. Tables are added until at most the share ``miss`` of pairs at the
+    threshold meets in none; if more than ``MOST_TABLES`` were needed, slices get shorter.
+    """
 
     def __init__(self, sample: np.ndarray, n_vectors: int, threshold: float, miss: float):
-        dims = sample.shape[1]
-        agree = 1 - math.acos(threshold) / math.pi  # how likely a bit is the same in both
-        self.width = int(min(dims, max(1, round(math.log2(max(n_vectors, 2) / 64)))))
-        self.tables = math.ceil(math.log(miss) / math.log(1 - agree**self.width)) if agree**self.width < 1 else 1
-        per_code = dims // self.width
-        self.rotations = [learned_rotation(sample, seed) for seed in range(math.ceil(self.tables / per_code))]
+        sample = np.unique(sample.round(6), axis=0)  # multiples of one vector count once
+        self.centre = sample.mean(axis=0)
+        self.rotations: list[np.ndarray] = []
+        self.cuts: list[np.ndarray] = []
+        pairs = neighbours(sample, threshold)
+        widest = int(min(sample.shape[1], max(1, round(math.log2(max(n_vectors, 2) / 64)))))
+        for self.width in range(widest, 0, -1):
+            self.tables, apart = 0, np.ones(len(pairs[0]), dtype=bool)
+            while self.tables == 0 or (apart.mean() > miss and self.tables < MOST_TABLES):
+                code = self.tables // (sample.shape[1] // self.width)
+                if code == len(self.rotations):
+                    self.learn(sample - self.centre)
+                for one, other in zip(*(self.slices(vectors, code) for vectors in pairs)):
+                    self.tables += 1
+                    apart &= one != other
+                    if not apart.size or apart.mean() <= miss:
+                        break
+                if not apart.size:
+                    break
+            if not apart.size or apart.mean() <= miss:
+                break
+        self.rotations = self.rotations[: math.ceil(self.tables / (sample.shape[1] // self.width))]
+
+    def learn(self, centred: np.ndarray) -> None:
+        """Add a rotation, with cuts halfway between the two middle vectors."""
+        self.rotations.append(learned_rotation(centred, len(self.rotations)))
+        ordered = np.sort(centred @ self.rotations[-1], axis=0)
+        self.cuts.append((ordered[(len(ordered) - 1) // 2] + ordered[min((len(ordered) + 1) // 2, len(ordered) - 1)]) / 2 if len(ordered) > 1 else ordered[0] - 1e-3)
+
+    def slices(self, vectors: np.ndarray, code: int) -> list[np.ndarray]:
+        """The keys that one rotation's code gives."""
+        bits = ((vectors - self.centre) @ self.rotations[code] > self.cuts[code]).astype(np.int64)
+        powers = 1 << np.arange(self.width, dtype=np.int64)
+        return [bits[:, k : k + self.width] @ powers for k in range(0, bits.shape[1] - self.width + 1, self.width)]
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """One row of keys for each vector."""
-        powers = 1 << np.arange(self.width, dtype=np.int64)
-        found = []
-        for rotation in self.rotations:
-            bits = (vectors @ rotation > 0).astype(np.int64)
-            found += [bits[:, k : k + self.width] @ powers for k in range(0, bits.shape[1] - self.width + 1, self.width)]
+        found = [keys for code in range(len(self.rotations)) for keys in self.slices(vectors, code)]
         return np.stack(found[: self.tables], axis=1)
 
 
@@ -75,8 +121,8 @@ def usable(vector):
 
 
 def linked_pairs(vectors: np.ndarray, side: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs at or above the threshold: between the sides if there are two, else among all."""
-    two = side.min() != side.max()
+    """Pairs at or above the threshold: between the sides 1 and 2, or among all if the side is 0."""
+    two = side.max() > 0
     found = []
     for start in range(0, len(vectors), 512):
         a, b = np.nonzero(vectors[start : start + 512] @ vectors.T >= threshold)
@@ -115,7 +161,7 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, sample_rows: int = 20
     keyed = staged(keyed.join(distinct.select("id", "label", F.size("embedding").alias("dims")), "id"), "vector-keys")
     blocks = keyed.groupBy(bucket).agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(F.least(b, own).alias("a"), F.greatest(b, own).alias("b"), (b < own).cast("int").alias("side")))
+    cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(F.least(b, own).alias("a"), F.greatest(b, own).alias("b"), F.when(b == own, 0).when(b > own, 1).otherwise(2).alias("side")))
     placed = keyed.join(blocks, bucket).select("id", *bucket, F.explode(cells).alias("cell")).select("id", "hash_table", F.xxhash64(*bucket, "cell.a", "cell.b").alias("cell"), "cell.side")
     dealt = placed.join(distinct, "id").repartition("cell").sortWithinPartitions("cell")
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lakeloom.llm import embedding_links
-from lakeloom.llm.embedding_links import link_vectors
+from lakeloom.llm.embedding_links import CodeTables, link_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id int, key int, copies int"
 
@@ -48,6 +48,19 @@ def test_recall_against_all_pairs(spark, monkeypatch, block):
     assert all(r["kept"] == (r["component_id"] == i) for i, r in got.items())
 
 
+def test_vectors_that_share_a_mean_spread_over_the_buckets(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, (np.array(v) + 1.2).tolist(), 1) for i, v, _ in made_vectors(4, 20_000)]
+    vectors = np.array([v for _, v, _ in rows])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert np.linalg.norm(vectors.mean(axis=0)) > 0.7
+    tables = CodeTables(vectors[rng.permutation(len(vectors))[:5_000]], len(vectors), 0.93, 0.01)
+    assert max(np.unique(keys, return_counts=True)[1].max() for keys in tables.keys(vectors).T) < 6 * len(vectors) / 2**tables.width
+    expected = sum(int((vectors[k : k + 1000] @ vectors.T >= 0.93).sum()) - 1000 for k in range(0, len(vectors), 1000))
+    found = link_vectors(spark.createDataFrame([(*r, 1, 2, 3) for r in rows], SCHEMA)).agg({"n_links": "sum"}).first()[0]
+    assert 0.97 * expected <= found <= expected
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [1.0, 0.0], 2), (4, [1.0, 0.0], None), (5, None, 1), (6, [], 1), (7, [0.0, 0.0], 1),
