@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.session import new_work_dir
+from lakeloom.session import new_work_dir, shuffle_files_freed
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -21,11 +21,13 @@ def staged(df: DataFrame, label: str) -> DataFrame:
 
     The written table cuts the lineage: a lost executor costs only the tasks it was running,
     never a repetition of the work behind the table, and rows keep the values (such as row
-    numbers within a task) that they were first written with.
+    numbers within a task) that they were first written with. What was shuffled for it is deleted at once,
+    so that a job of several such steps needs the disk space of the largest, not of all together.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, label)
-    df.write.option("compression", "zstd").parquet(path)
+    with shuffle_files_freed(spark):
+        df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -136,6 +136,8 @@ def linkable_sets(texts: DataFrame, rows: DataFrame, n: int, percent: int) -> Da
     own = held.where("key = last").groupBy("key").agg(F.count("*").alias("own"))
     distinct = rows.where("key is not null").groupBy("key", "n_ngrams").agg(F.min("row_id").alias("row_id"))
     chosen = distinct.join(own, "key", "left").where(F.coalesce("own", F.lit(0)) <= F.col("n_ngrams") * own_share).select("row_id", "key")
+    # Written first, so that the shuffled n-grams are gone from disk before the texts are shuffled.
+    chosen = staged(chosen, "linkable-keys")
 
     def sets_of(batches):
         for batch in small_slices(batches):

@@ -81,3 +81,16 @@ def job_description(spark: SparkSession, text: str):
         yield
     finally:
         sc.setJobDescription(previous)
+
+
+@contextmanager
+def shuffle_files_freed(spark: SparkSession):
+    """Let Spark delete the shuffle files of each query run inside the block as soon as it ends, instead of
+    whenever the driver next collects garbage. For queries whose result is written and read back."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    previous = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
