@@ -31,6 +31,9 @@ BLOCK_NGRAMS = 1_000_000
 # Sizes are put in classes, each this much wider than the one before.
 CLASS_WIDTH = 1.3
 
+# Ids to look up are marked in so many bits, which take 10 MB at most once they are broadcast.
+LOOKUP_BITS = 1 << 24
+
 word_hashes = WordTable(lambda word: xxhash.xxh64_intdigest(word))
 
 
@@ -115,6 +118,17 @@ def arrow_rows(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
+def likely_rows(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` is in that of ``ids``, and some others: a filter ahead of a join.
+
+    Each id sets one bit by its hash. The bits are sent to all tasks, and there are never more of them
+    however many ids there are. So most rows that the join would drop aren't shuffled for it."""
+    bit = F.pmod(F.xxhash64(column), F.lit(LOOKUP_BITS))
+    words = ids.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
+    found = rows.withColumn("bit", bit).join(F.broadcast(words), F.shiftright("bit", 6) == F.col("word"))
+    return found.where(F.getbit("bits", (F.col("bit") % 64).cast("int")) == 1).select(rows.columns)
+
+
 def linkable_sets(texts: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
     """The distinct sets that may be linked to another one: ``row_id, key, ngrams``, each from one of its rows.
 
@@ -145,7 +159,7 @@ def linkable_sets(texts: DataFrame, rows: DataFrame, n: int, percent: int) -> Da
             fits = pa.array([set_key(s) == k for s, k in zip(sets, batch["key"].to_pylist())])
             yield arrow_rows(row_id=batch["row_id"], key=batch["key"], ngrams=pa.array([s.tobytes() for s in sets], pa.binary())).filter(fits)
 
-    return staged(texts.join(chosen, "row_id").select("row_id", "key", "text").mapInArrow(sets_of, "row_id long, key long, ngrams binary"), "linkable-sets")
+    return staged(likely_rows(texts, chosen, "row_id").join(chosen, "row_id").select("row_id", "key", "text").mapInArrow(sets_of, "row_id long, key long, ngrams binary"), "linkable-sets")
 
 
 def linked_sets(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:

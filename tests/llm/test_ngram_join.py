@@ -7,7 +7,10 @@ import re
 
 import pytest
 
-from lakeloom.llm.ngram_join import ngram_groups, one_per_group
+from lakeloom.llm import ngram_join
+from lakeloom.llm.common import staged
+from lakeloom.llm.ngram_join import likely_rows, ngram_groups, one_per_group
+from tests.llm.test_common import shuffle_files
 from tests.llm.texts import doc_table, odd_rows, prose
 
 
@@ -94,3 +97,35 @@ def test_a_part_that_very_many_sets_have_is_one_group(spark):
     text = prose(rng, 120)
     rows = [(i, text + f" {i} end") for i in range(10, 3_000)]
     assert {r["component_id"] for r in ngram_groups(doc_table(spark, rows)).collect()} == {10}
+
+
+def test_texts_that_are_linked_with_nothing_are_not_shuffled(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(300)) for _ in range(400)]
+    rows = list(enumerate([*texts, *(text + " end" for text in texts[:20])]))
+    shuffled = {}
+
+    def measured(df, label):
+        before = shuffle_files(spark)
+        df.write.format("noop").mode("overwrite").save()
+        shuffled[label] = sum(file.stat().st_size for file in shuffle_files(spark) - before)
+        return staged(df, label)
+
+    monkeypatch.setattr(ngram_join, "staged", measured)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        found = got(ngram_groups(doc_table(spark, rows)))
+    finally:
+        spark.conf.set(setting, configured)
+    assert found == sorted(((i, len(shingles(text, 4)), i if i < 400 else i - 400) for i, text in rows), key=str)
+    assert 0 < shuffled["linkable-sets"] < 0.3 * sum(len(text) for _, text in rows)
+
+
+def test_no_row_to_look_up_is_missed(spark):
+    rows = spark.range(-50_000, 50_000).selectExpr("id * 7919 AS id", "id AS n")
+    ids = rows.where("n % 10 = 0").select("id")
+    found = {r["n"] for r in likely_rows(rows, ids.union(ids), "id").collect()}
+    assert found >= set(range(-50_000, 50_000, 10))
+    assert len(found) < 11_000
